@@ -1,0 +1,28 @@
+"""Each deterministic query against its DuckDB statement over the same tables."""
+
+import pytest
+
+import compare
+from weblens.plans import analytics, pipeline, reference_sql
+
+
+def query(name):
+    return getattr(pipeline, name, None) or getattr(analytics, name)
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    return compare.duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
+def test_query_matches_statement(spark, odd_dir, odd_duck, name):
+    got = query(name)(spark, odd_dir).collect()
+    expected = odd_duck.sql(reference_sql.BY_QUERY[name]).fetchall()
+    assert compare.diff(got, expected) == []
+
+
+def test_hourly_report_matches_statement_on_small_tables(spark, small_dir):
+    con = compare.duck(small_dir)
+    got = pipeline.hourly_across_clients(spark, small_dir).collect()
+    assert compare.diff(got, con.sql(reference_sql.HOURLY_ACROSS_CLIENTS_SQL).fetchall()) == []

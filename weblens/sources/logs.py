@@ -21,13 +21,17 @@ def tokens_from_lines(lines: DataFrame, line_col: str = "line", keep: list[str]
     """
     keep = keep or []
     text = strip_trailing_cr(F.col(line_col))
-    # The token array is built once in its own projection; Catalyst keeps it
-    # there because it is too costly to repeat for each of the ten fields.
+    # The tokens leave through a generator (inline of a one-element array).
+    # Filters on fields derived from them then stay above it: Catalyst would
+    # otherwise push such a filter below the projection and repeat the regular
+    # expression for every reference in the filter.
+    tokens = F.col("_tokens")
+    fields = F.struct(*[F.get(tokens, i).alias(n) for i, n in enumerate(TOKEN_FIELDS)])
     return (
         lines.select(*[F.col(c) for c in keep], text.alias("_text"))
         .filter(F.col("_text") != "")
         .select(*[F.col(c) for c in keep], line_tokens(F.col("_text")).alias("_tokens"))
-        .select(*[F.col(c) for c in keep], *[F.get(F.col("_tokens"), i).alias(n) for i, n in enumerate(TOKEN_FIELDS)])
+        .select(*[F.col(c) for c in keep], F.inline(F.array(fields)))
     )
 
 
