@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options shared by hand-off readers and writers: a header row, quoted values
-# with backslash escapes, and no loss of text that looks like a NULL marker.
+# Hand-off readers: a header row, quoted values with backslash escapes, text
+# kept as written (writers trim spaces before writing).
 HANDOFF_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": "\\",
     "multiLine": "false",
     "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV hand-off folder with its header, every column as text.
 
-    Values come back trimmed; empty values read back as NULL.
+    Empty values read back as NULL.
     """
     return spark.read.options(**HANDOFF_READ_OPTIONS).csv(path)
 
