@@ -514,3 +514,42 @@ BY_QUERY = {
     "manifest_reconciliation": MANIFEST_RECONCILIATION_SQL,
     "malformed_line_quarantine": MALFORMED_LINE_QUARANTINE_SQL,
 }
+
+# Event-time windows over distinct timed lines -------------------------------------------------------
+
+SLIDING_REQUESTS_SQL = f"""{_TIMED},
+w AS (
+  SELECT ip, to_timestamp(floor(epoch(event_time) / 300) * 300 - k * 300) AS window_start
+  FROM timed_any, (SELECT unnest([0, 1]) AS k)
+)
+SELECT window_start AT TIME ZONE 'UTC' AS window_start, count(*) AS requests, count(DISTINCT ip) AS clients
+FROM w GROUP BY 1"""
+
+ERROR_ALERTS_SQL = f"""{_TIMED},
+w AS (
+  SELECT to_timestamp(floor(epoch(event_time) / 300) * 300) AT TIME ZONE 'UTC' AS window_start,
+         CASE WHEN regexp_full_match(status_code, '[0-9]{{3}}') AND CAST(status_code AS INTEGER) BETWEEN 500 AND 599 THEN 1 ELSE 0 END AS e
+  FROM timed_any
+)
+SELECT window_start, count(*) AS requests, CAST(sum(e) AS BIGINT) AS server_errors FROM w GROUP BY 1
+HAVING count(*) >= 100 AND sum(e) >= 0.05 * count(*)"""
+
+# The hourly reports without their ids, as kept by the incremental and streaming jobs.
+PER_CLIENT_COUNTS_SQL = f"""{_LINE_LAYERS},
+{CURATED_CTE},
+{_PER_CLIENT}
+SELECT day_hour, ip, no_put, no_post, no_head FROM per_client"""
+
+HOURLY_TOTALS_SQL = f"""{_LINE_LAYERS},
+{CURATED_CTE},
+{_PER_CLIENT}
+SELECT day_hour, CAST(count(*) AS BIGINT) AS no_of_clients, CAST(sum(no_put) AS BIGINT) AS no_put,
+       CAST(sum(no_post) AS BIGINT) AS no_post, CAST(sum(no_head) AS BIGINT) AS no_head
+FROM per_client GROUP BY day_hour"""
+
+BY_QUERY.update(
+    {
+        "incremental_hourly_merge": HOURLY_TOTALS_SQL,
+        "incremental_per_client_merge": PER_CLIENT_COUNTS_SQL,
+    }
+)
