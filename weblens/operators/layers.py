@@ -42,6 +42,29 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
 
 
+# Bit layout of ids unique across runs or batches: a prefix (run, batch or
+# attempt number, 20 bits), the task's partition (14 bits) and the row's
+# position within it (29 bits).
+_PREFIX_SHIFT = 43
+_PARTITION_SHIFT = 29
+_POSITION_MASK = (1 << 29) - 1
+
+
+def with_prefixed_row_id(df: DataFrame, prefix: int, name: str = "row_id") -> DataFrame:
+    """Replace ``name`` with an id unique across all prefixes, computed without a shuffle.
+
+    Supports up to 2^20 prefixes, 2^14 partitions per job and 2^29 rows per
+    partition.
+    """
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))
+    rid = (
+        F.shiftleft(F.lit(prefix).cast("long"), _PREFIX_SHIFT)
+        .bitwiseOR(F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT))
+        .bitwiseOR(position)
+    )
+    return df.withColumn(name, rid)
+
+
 def raw_fields(tokens: DataFrame, whole_value_referrer: bool = False) -> list[Column]:
     """The eight raw record fields as expressions over the ten tokens."""
     request_line = F.col("request_line")
@@ -57,15 +80,17 @@ def raw_fields(tokens: DataFrame, whole_value_referrer: bool = False) -> list[Co
     ]
 
 
-def raw_layer(tokens: DataFrame, whole_value_referrer: bool = False) -> DataFrame:
+def raw_layer(tokens: DataFrame, whole_value_referrer: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Raw layer from tokenized lines: one projection, no shuffle.
 
     ``whole_value_referrer`` marks only a lone '-' referrer as 'Null' and keeps
-    hyphens inside real referrer URLs.
+    hyphens inside real referrer URLs.  Columns named in ``keep`` (such as
+    log_file) are carried after the raw columns.
     """
     return tokens.select(
         F.monotonically_increasing_id().alias("row_id"),
         *raw_fields(tokens, whole_value_referrer=whole_value_referrer),
+        *[F.col(c) for c in keep or []],
     )
 
 

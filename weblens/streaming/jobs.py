@@ -12,17 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from weblens.functions.times import event_time
 from weblens.operators.delivery import classify_lines
 from weblens.operators.incremental import HourlyReportStore
-from weblens.operators.layers import raw_layer
+from weblens.operators.layers import raw_layer, with_prefixed_row_id
 from weblens.schemas import RAW_COLUMNS
 from weblens.sources.logs import access_log_tokens, tokens_from_lines
 from weblens.streaming.sources import without_transport_copies
 from weblens.streaming.stores import SessionStore, WindowCountStore
 
-# Row ids of streamed raw rows: the batch id above bit 42, Spark's per-batch
-# monotonically increasing id (partition index above bit 33) below it.
-_BATCH_SHIFT = 42
-
-
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=None, sink=None) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
@@ -35,8 +30,7 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=None,
 
 def streamed_raw_rows(lines: DataFrame, batch_id: int) -> DataFrame:
     """Raw-layer rows of one micro-batch with ids unique across the whole stream."""
-    raw = raw_layer(access_log_tokens(lines))
-    return raw.withColumn("row_id", F.col("row_id") + F.shiftleft(F.lit(batch_id).cast("long"), _BATCH_SHIFT))
+    return with_prefixed_row_id(raw_layer(access_log_tokens(lines)), batch_id)
 
 
 def start_raw_ingest(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
