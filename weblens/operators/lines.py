@@ -14,6 +14,7 @@ from weblens.functions.clock import utc_date, utc_hour, utc_minute
 from weblens.functions.fields import is_error_status_token, referrer_host, referrer_path_after_host, status_class_of_token
 from weblens.functions.times import log_date_of_time_token
 from weblens.functions.tokens import request_word
+from weblens.operators.approx import hybrid_distinct
 
 # Default host name of the shop; referrers from it are internal navigation.
 DEFAULT_SITE_HOST = "www.north-pine-outfitters.example"
@@ -278,15 +279,9 @@ def late_arrival_report(timed: DataFrame) -> DataFrame:
 
 
 def approx_distinct_paths_daily(timed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and HyperLogLog++ distinct paths per UTC day."""
-    return (
-        timed.select(utc_date(F.col("event_time")).alias("day"), "path")
-        .groupBy("day")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.approx_count_distinct("path", rsd).cast("double").alias("paths_estimate"),
-        )
-    )
+    """Exact requests and distinct paths per UTC day, sketched for days with very many paths."""
+    days = timed.select(utc_date(F.col("event_time")).alias("day"), "path")
+    return hybrid_distinct(days, ["day"], "path", "paths_estimate", rsd=rsd)
 
 
 def sample_lines(access_lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

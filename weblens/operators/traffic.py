@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions.fields import ip_subnet, status_class, trim_to_null
 from weblens.functions.times import day_hour, parse_log_time, written_date, written_hour
+from weblens.operators.approx import hybrid_distinct
 from weblens.operators.layers import handoff_values
 from weblens.schemas import MISSING_TEXT, RECORD_FIELDS
 
@@ -201,12 +202,9 @@ def dedupe_rate_daily(raw: DataFrame) -> DataFrame:
 
 
 def approx_distinct_clients_hourly(cleansed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and HyperLogLog++ distinct clients per written hour."""
-    return (
-        cleansed.filter(F.col("datetime").isNotNull())
-        .groupBy(day_hour(F.col("datetime")).alias("day_hour"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("ip", rsd).cast("double").alias("clients_estimate"))
-    )
+    """Exact requests and distinct clients per written hour, sketched for very busy hours."""
+    dated = cleansed.filter(F.col("datetime").isNotNull()).select(day_hour(F.col("datetime")).alias("day_hour"), "ip")
+    return hybrid_distinct(dated, ["day_hour"], "ip", "clients_estimate", rsd=rsd)
 
 
 def approx_size_percentiles_hourly(cleansed: DataFrame, accuracy: int = 10000) -> DataFrame:
