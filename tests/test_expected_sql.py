@@ -3,11 +3,14 @@
 import pytest
 
 import compare
-from weblens.plans import analytics, pipeline, reference_sql
+from weblens.plans import analytics, expected_sql, incremental, pipeline
 
 
 def query(name):
-    return getattr(pipeline, name, None) or getattr(analytics, name)
+    for module in (pipeline, analytics, incremental):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.fixture(scope="module")
@@ -15,14 +18,14 @@ def odd_duck(odd_dir):
     return compare.duck(odd_dir)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
+@pytest.mark.parametrize("name", sorted(expected_sql.BY_QUERY))
 def test_query_matches_statement(spark, odd_dir, odd_duck, name):
     got = query(name)(spark, odd_dir).collect()
-    expected = odd_duck.sql(reference_sql.BY_QUERY[name]).fetchall()
+    expected = odd_duck.sql(expected_sql.BY_QUERY[name]).fetchall()
     assert compare.diff(got, expected) == []
 
 
 def test_hourly_report_matches_statement_on_small_tables(spark, small_dir):
     con = compare.duck(small_dir)
     got = pipeline.hourly_across_clients(spark, small_dir).collect()
-    assert compare.diff(got, con.sql(reference_sql.HOURLY_ACROSS_CLIENTS_SQL).fetchall()) == []
+    assert compare.diff(got, con.sql(expected_sql.HOURLY_ACROSS_CLIENTS_SQL).fetchall()) == []

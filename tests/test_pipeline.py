@@ -151,3 +151,52 @@ def test_report_ids_do_not_depend_on_partitioning(spark, small_dir):
     b = sorted(rows(reports.hourly_per_client(curated.repartition(7))))
     assert a == b
     assert [r[0] for r in a] == list(range(len(a)))
+
+
+def test_number_report_rows_equals_global_row_number(spark, small_dir):
+    from pyspark.sql import Window
+
+    from weblens.operators.numbering import number_report_rows
+
+    lines = read_table(spark, small_dir, "access_lines")
+    per = reports.per_client_counts(layers.curated_from_raw(layers.raw_layer(tokens_from_lines(lines))))
+    got = number_report_rows(per, "day_hour", ["ip"]).select("row_id", "day_hour", "ip")
+    exp = per.select((F.row_number().over(Window.orderBy("day_hour", "ip")) - 1).alias("row_id"), "day_hour", "ip")
+    assert sorted(rows(got)) == sorted(rows(exp))
+
+
+def test_text_log_reader_and_lazy_pipeline(spark, tmp_path):
+    from weblens.plans.jobs import run_pipeline
+    from weblens.sources.logs import read_access_log
+
+    path = tmp_path / "access.log"
+    path.write_text("\n".join(EDGE_LINES) + "\n\n")
+    tokens = read_access_log(spark, str(path))
+    assert tokens.count() == len(EDGE_LINES)
+    tables = run_pipeline(tokens)
+    assert sorted(rows(tables["across"])) == EXPECTED_ACROSS
+    assert layers.project_layer(tables["curated"], "curated").columns == list(CURATED_SCHEMA.fieldNames())
+
+
+def test_field_rules_on_made_up_values(spark):
+    from weblens.functions import bytes_to_kb, day_hour, parse_int32, parse_log_time, referrer_present
+    from weblens.functions.times import format_log_time
+
+    df = spark.createDataFrame(
+        [("Null", "01/JAN/2024:00:00:00", "12.5", 145, "01-02-2024:03:04:05"), ("https://x", "1/Jan/2024:00:00:00", " 7", 2147483647, "Na"), (None, "31/Feb/2024:00:00:00", "2147483648", None, None)],
+        "ref string, t string, n string, b int, dt string",
+    )
+    got = rows(
+        df.select(
+            referrer_present(F.col("ref")),
+            format_log_time(parse_log_time(F.col("t"))),
+            parse_int32(F.col("n")),
+            bytes_to_kb(F.col("b")),
+            day_hour(F.col("dt")),
+        )
+    )
+    assert got == [
+        ("N", "01-01-2024:00:00:00", None, 0.15, "01-02-2024 03"),
+        ("Y", None, None, 2147483.65, "Na"),
+        ("Y", None, None, None, None),
+    ]

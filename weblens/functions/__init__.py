@@ -19,6 +19,7 @@ from weblens.functions.fields import (
 )
 from weblens.functions.times import (
     day_hour,
+    format_log_time,
     event_time,
     hour_start_of_day_hour,
     parse_log_time,
@@ -28,6 +29,7 @@ from weblens.functions.times import (
 )
 from weblens.functions.tokens import (
     line_tokens,
+    split_request_line,
     request_path,
     request_word,
     strip_trailing_cr,
@@ -39,6 +41,7 @@ __all__ = [
     "clean_time_token",
     "day_hour",
     "event_time",
+    "format_log_time",
     "hour_start_of_day_hour",
     "ip_subnet",
     "line_tokens",
@@ -51,6 +54,7 @@ __all__ = [
     "request_path",
     "request_word",
     "scrub_request",
+    "split_request_line",
     "status_class",
     "strip_trailing_cr",
     "token_columns",

@@ -11,7 +11,7 @@ offset and are true UTC instants.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weblens.schemas import LOG_TIME_PATTERN, LOG_TIME_WITH_OFFSET_PATTERN
+from weblens.schemas import LOG_TIME_PATTERN, LOG_TIME_WITH_OFFSET_PATTERN, WRITTEN_TIME_PATTERN
 
 # English month abbreviations in calendar order; a month's number is its position.
 MONTH_ABBREVIATIONS = "JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"
@@ -47,6 +47,11 @@ def written_datetime(text: Column) -> Column:
     )
 
 
+def format_log_time(ts: Column) -> Column:
+    """Print a parsed log time as 'MM-dd-yyyy:HH:mm:ss' in the session time zone."""
+    return F.date_format(ts, WRITTEN_TIME_PATTERN)
+
+
 def day_hour(datetime: Column) -> Column:
     """Hour bucket 'MM-dd-yyyy HH' of a written datetime; other text (such as 'Na') passes unchanged."""
     return F.replace(F.substring_index(datetime, ":", 2), F.lit(":"), F.lit(" "))

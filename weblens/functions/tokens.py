@@ -54,3 +54,8 @@ def request_word(request_line: Column, index: int) -> Column:
 def request_path(request_line: Column) -> Column:
     """Requested path: the second word of the request line up to its first '?'."""
     return F.substring_index(request_word(request_line, 1), "?", 1)
+
+
+def split_request_line(request_line: Column) -> tuple[Column, Column]:
+    """(method, request): the first and second space-separated words, NULL where absent."""
+    return request_word(request_line, 0), request_word(request_line, 1)

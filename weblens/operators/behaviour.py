@@ -164,10 +164,7 @@ def _nearest(columns: list[str], centres: list[list[float]]) -> Column:
         sum(((F.col(c) - float(v)) * (F.col(c) - float(v)) for c, v in zip(columns, centre)), F.lit(0.0))
         for centre in centres
     ]
-    best = F.struct(dists[0].alias("d"), F.lit(0).alias("k"))
-    for k, d in enumerate(dists[1:], start=1):
-        best = F.when(d < best["d"], F.struct(d.alias("d"), F.lit(k).alias("k"))).otherwise(best)
-    return best["k"]
+    return F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(k).alias("k")) for k, d in enumerate(dists)]))["k"]
 
 
 def kmeans(points: DataFrame, columns: list[str], k: int = 8, seed: int = 11, max_iter: int = 100) -> tuple[DataFrame, list]:
@@ -208,19 +205,23 @@ def anomaly_scores(features: DataFrame, columns: list[str] = CLASSIFIER_FEATURES
     """
     med = features.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in columns]).first()
     dev = features.select(*[F.abs(F.col(c) - F.lit(float(med[c]))).alias(c) for c in columns])
-    mad = dev.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in columns]).first()
+    mad = dev.agg(
+        *[F.percentile_approx(c, 0.5, 10000).alias(c) for c in columns],
+        *[F.sqrt(F.avg(F.col(c) * F.col(c))).alias(f"rms_{c}") for c in columns],
+    ).first()
     zs = []
     for c in columns:
         scale = 1.4826 * float(mad[c]) if mad[c] else 0.0
         if scale == 0.0:
-            spread = features.agg(F.stddev_pop(c)).first()[0] or 0.0
-            scale = spread
+            # Over half the clients share the median; scale by the spread around it instead.
+            scale = float(mad[f"rms_{c}"] or 0.0)
         zs.append(((F.col(c) - float(med[c])) / scale if scale > 0 else F.lit(0.0)).alias(c))
     z = features.select("ip", *zs)
     score = F.sqrt(sum((F.col(c) * F.col(c) for c in columns), F.lit(0.0)) / len(columns))
-    top = F.struct(F.abs(F.col(columns[0])).alias("a"), F.lit(columns[0]).alias("f"))
-    for c in columns[1:]:
-        top = F.when(F.abs(F.col(c)) > top["a"], F.struct(F.abs(F.col(c)).alias("a"), F.lit(c).alias("f"))).otherwise(top)
+    # Largest |z|; on ties the feature listed first wins.
+    top = F.array_max(
+        F.array(*[F.struct(F.abs(F.col(c)).alias("a"), F.lit(-i).alias("o"), F.lit(c).alias("f")) for i, c in enumerate(columns)])
+    )
     return z.select("ip", score.alias("anomaly_score"), top["f"].alias("top_feature"))
 
 

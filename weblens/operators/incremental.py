@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weblens.functions.times import written_datetime
-from weblens.operators.layers import curated_layer, convert_records, dedupe_records
+from weblens.operators.layers import curated_layer, convert_records, dedupe_requests
 from weblens.operators.reports import across_counts, per_client_counts
 from weblens.schemas import MISSING_TEXT, RECORD_FIELDS
 from weblens.sinks.files import write_partitioned
@@ -91,7 +91,7 @@ class HourlyReportStore:
     def merge(self, raw: DataFrame, batch_id: int) -> None:
         """Merge raw-layer rows of one batch into the reports."""
         shared_dir(self.spark)
-        batch = dedupe_records(raw).withColumn("day", record_day(F.col("datetime"))).checkpoint(eager=True)
+        batch = dedupe_requests(raw).withColumn("day", record_day(F.col("datetime"))).checkpoint(eager=True)
         days = touched_buckets(batch, "day")
         if not days:
             return

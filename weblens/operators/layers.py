@@ -23,9 +23,12 @@ from weblens.functions.fields import (
     trim_to_null,
 )
 from weblens.functions.times import written_datetime
-from weblens.functions.tokens import request_word
+from weblens.functions.tokens import split_request_line
 from weblens.schemas import (
+    ACROSS_COLUMNS,
     CLEANSED_COLUMNS,
+    PER_CLIENT_COLUMNS,
+    RAW_COLUMNS,
     CURATED_COLUMNS,
     CURATED_TEXT_FIELDS,
     MISSING_TEXT,
@@ -65,33 +68,42 @@ def with_prefixed_row_id(df: DataFrame, prefix: int, name: str = "row_id") -> Da
     return df.withColumn(name, rid)
 
 
-def raw_fields(tokens: DataFrame, whole_value_referrer: bool = False) -> list[Column]:
-    """The eight raw record fields as expressions over the ten tokens."""
-    request_line = F.col("request_line")
-    return [
+def extract_fields(tokens: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The eight record fields picked from the ten positional tokens, not yet cleaned."""
+    method, request = split_request_line(F.col("request_line"))
+    return tokens.select(
         F.col("ip"),
-        clean_time_token(F.col("time_token")).alias("datetime"),
-        request_word(request_line, 0).alias("method"),
-        scrub_request(request_word(request_line, 1)).alias("request"),
+        F.col("time_token").alias("datetime"),
+        method.alias("method"),
+        request.alias("request"),
         F.col("status_code"),
         F.col("size"),
-        mark_missing_referrer(F.col("referrer"), whole_value=whole_value_referrer).alias("referrer"),
+        F.col("referrer"),
         F.col("user_agent"),
-    ]
+        *[F.col(c) for c in keep or []],
+    )
+
+
+def clean_raw_fields(fields: DataFrame, whole_value_referrer: bool = False) -> DataFrame:
+    """Raw-layer cleaning: brackets off the time, scrubbed request, marked referrer."""
+    return fields.withColumns(
+        {
+            "datetime": clean_time_token(F.col("datetime")),
+            "request": scrub_request(F.col("request")),
+            "referrer": mark_missing_referrer(F.col("referrer"), whole_value=whole_value_referrer),
+        }
+    )
 
 
 def raw_layer(tokens: DataFrame, whole_value_referrer: bool = False, keep: list[str] | None = None) -> DataFrame:
-    """Raw layer from tokenized lines: one projection, no shuffle.
+    """Raw layer from tokenized lines: field extraction and cleaning, one projection, no shuffle.
 
     ``whole_value_referrer`` marks only a lone '-' referrer as 'Null' and keeps
     hyphens inside real referrer URLs.  Columns named in ``keep`` (such as
     log_file) are carried after the raw columns.
     """
-    return tokens.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        *raw_fields(tokens, whole_value_referrer=whole_value_referrer),
-        *[F.col(c) for c in keep or []],
-    )
+    fields = clean_raw_fields(extract_fields(tokens, keep), whole_value_referrer)
+    return with_row_id(fields)
 
 
 def handoff_values(raw: DataFrame, fields: list[str] = RECORD_FIELDS) -> DataFrame:
@@ -99,7 +111,7 @@ def handoff_values(raw: DataFrame, fields: list[str] = RECORD_FIELDS) -> DataFra
     return raw.select(*[trim_to_null(F.col(c).cast("string")).alias(c) for c in fields])
 
 
-def dedupe_records(raw: DataFrame) -> DataFrame:
+def dedupe_requests(raw: DataFrame) -> DataFrame:
     """One row per distinct combination of the eight record fields, NULLs equal.
 
     The raw ``row_id`` is ignored.  Spark aggregates partially before the
@@ -108,6 +120,11 @@ def dedupe_records(raw: DataFrame) -> DataFrame:
     return handoff_values(raw).distinct()
 
 
+def cast_numeric_fields(df: DataFrame) -> DataFrame:
+    """status_code and size as 32-bit integers; NULL unless a whole decimal number in range."""
+    return df.withColumns({"status_code": parse_int32(F.col("status_code")), "size": parse_int32(F.col("size"))})
+
+
 def convert_records(records: DataFrame, with_referrer_flag: bool = False, rewrite_method: bool = True) -> DataFrame:
     """Type and rewrite de-duplicated records into the cleansed columns.
 
@@ -135,7 +152,7 @@ def cleansed_layer(raw: DataFrame, with_referrer_flag: bool = False, rewrite_met
 
     With ``with_referrer_flag`` the 'Y'/'N' referrer_present flag is appended.
     """
-    out = convert_records(dedupe_records(raw), with_referrer_flag=with_referrer_flag, rewrite_method=rewrite_method)
+    out = convert_records(dedupe_requests(raw), with_referrer_flag=with_referrer_flag, rewrite_method=rewrite_method)
     cols = CLEANSED_COLUMNS + (["referrer_present"] if with_referrer_flag else [])
     return out.select(*cols)
 
@@ -150,6 +167,20 @@ def curated_layer(cleansed: DataFrame) -> DataFrame:
     return fill_missing(cleansed.select(*CURATED_COLUMNS), subset=CURATED_TEXT_FIELDS)
 
 
+LAYER_COLUMNS = {
+    "raw": RAW_COLUMNS,
+    "cleansed": CLEANSED_COLUMNS,
+    "curated": CURATED_COLUMNS,
+    "per_client": PER_CLIENT_COLUMNS,
+    "across": ACROSS_COLUMNS,
+}
+
+
+def project_layer(df: DataFrame, layer: str) -> DataFrame:
+    """Keep a layer's columns in their fixed order."""
+    return df.select(*LAYER_COLUMNS[layer])
+
+
 def curated_from_raw(raw: DataFrame, rewrite_method: bool = True) -> DataFrame:
     """The full chain raw -> cleansed -> curated."""
     return curated_layer(cleansed_layer(raw, rewrite_method=rewrite_method))

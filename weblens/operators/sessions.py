@@ -40,12 +40,23 @@ def local_sessions(
     ).drop("_start")
 
 
-def session_anchors(local: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+def local_summary(local: DataFrame) -> DataFrame:
+    """One row per local session: first and last time, as microseconds and instants, and its lines."""
+    return local.groupBy("ip", "bucket", "local").agg(
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.min("event_time").alias("s"),
+        F.max("event_time").alias("e"),
+        F.count(F.lit(1)).alias("c"),
+    )
+
+
+def session_anchors(per_local: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Map every local session (ip, bucket, local) to the anchor of its global session.
 
-    The anchor is the (bucket, local) where the global session starts.
+    ``per_local`` is ``local_summary`` of the lines.  The anchor is the
+    (bucket, local) where the global session starts.
     """
-    per_local = local.groupBy("ip", "bucket", "local").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     summary = per_local.groupBy("ip", "bucket").agg(
         F.max("local").alias("n"),
         F.min(F.when(F.col("local") == 1, F.col("_first"))).alias("first_start"),
@@ -62,12 +73,15 @@ def session_anchors(local: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
     summary = summary.withColumn("_lb", F.last(F.when(fresh_last, F.col("bucket")), ignorenulls=True).over(running))
     summary = summary.withColumn("_ll", F.last(F.when(fresh_last, F.col("n")), ignorenulls=True).over(running))
     summary = summary.withColumn("_plb", F.lag("_lb").over(w)).withColumn("_pll", F.lag("_ll").over(w))
-    joined = per_local.join(summary.select("ip", "bucket", "n", "cont", "_plb", "_pll"), ["ip", "bucket"])
+    joined = per_local.join(summary.select("ip", "bucket", "cont", "_plb", "_pll"), ["ip", "bucket"])
     first_continues = (F.col("local") == 1) & F.col("cont")
     return joined.select(
         "ip",
         "bucket",
         "local",
+        "s",
+        "e",
+        "c",
         F.when(first_continues, F.col("_plb")).otherwise(F.col("bucket")).alias("anchor_bucket"),
         F.when(first_continues, F.col("_pll")).otherwise(F.col("local")).alias("anchor_local"),
     )
@@ -81,7 +95,7 @@ def lines_with_sessions(
 ) -> DataFrame:
     """Every line with ``session_key``, a struct identifying its global session."""
     local = local_sessions(timed, gap_seconds, bucket_seconds, keep)
-    anchors = session_anchors(local, gap_seconds)
+    anchors = session_anchors(local_summary(local), gap_seconds).select("ip", "bucket", "local", "anchor_bucket", "anchor_local")
     return local.join(anchors, ["ip", "bucket", "local"]).withColumn(
         "session_key", F.struct("anchor_bucket", "anchor_local")
     )
@@ -90,14 +104,14 @@ def lines_with_sessions(
 def client_sessions(
     timed: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """One row per session: ip, first and last event time, and its lines."""
-    local = local_sessions(timed, gap_seconds, bucket_seconds)
-    per_local = local.groupBy("ip", "bucket", "local").agg(
-        F.min("event_time").alias("s"), F.max("event_time").alias("e"), F.count(F.lit(1)).alias("c")
-    )
-    anchors = session_anchors(local, gap_seconds)
+    """One row per session: ip, first and last event time, and its lines.
+
+    The lines are read once: the per-local-session summary feeds both the
+    chaining across buckets and the final per-session aggregate.
+    """
+    per_local = local_summary(local_sessions(timed, gap_seconds, bucket_seconds))
     return (
-        per_local.join(anchors, ["ip", "bucket", "local"])
+        session_anchors(per_local, gap_seconds)
         .groupBy("ip", "anchor_bucket", "anchor_local")
         .agg(F.min("s").alias("session_start"), F.max("e").alias("session_end"), F.sum("c").cast("long").alias("requests"))
         .select("ip", "session_start", "session_end", "requests")

@@ -1,4 +1,4 @@
-"""DuckDB statements stating what the deterministic queries return.
+"""DuckDB statements stating what the deterministic queries return (expected results).
 
 They are written independently of the Spark jobs, directly from each query's
 definition, and run over the same landed tables registered as views under

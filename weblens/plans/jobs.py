@@ -41,6 +41,19 @@ class SinkOptions:
     extra: dict = field(default_factory=dict)
 
 
+def run_pipeline(tokens: DataFrame) -> dict[str, DataFrame]:
+    """The five tables as one lazy plan from tokenized lines: raw, cleansed, curated, per_client, across.
+
+    Nothing is stored; row ids of the detail layers may differ between
+    actions on these DataFrames (use ``run_batch_job`` to store them once).
+    """
+    raw = layers.raw_layer(tokens)
+    cleansed = layers.cleansed_layer(raw)
+    curated = layers.curated_layer(cleansed)
+    per_client, across = reports.hourly_reports(curated)
+    return {"raw": raw, "cleansed": cleansed, "curated": curated, "per_client": per_client, "across": across}
+
+
 def _store(spark: SparkSession, df: DataFrame, name: str, sink: SinkOptions) -> DataFrame:
     df.write.mode(sink.mode).format(sink.fmt).options(**sink.extra).saveAsTable(name)
     return spark.table(name)
