@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weblens.functions.times import event_time
 from weblens.functions.tokens import request_path, request_word
 from weblens.operators import layers
-from weblens.sources.logs import access_log_tokens, distinct_line_tokens
+from weblens.sources.logs import access_log_tokens, tokens_from_lines
 from weblens.sources.tables import read_table, spread_for_parallelism
 
 
@@ -35,12 +35,8 @@ def handoff_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_log_details")
 
 
-def lines(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    """One tokenized row per (log_file, line_no), with method and path words.
-
-    ``path`` is the second word of the request line up to its first '?'.
-    """
-    tokens = distinct_line_tokens(access_lines(spark, data_dir), extra=extra)
+def _line_fields(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
+    tokens = tokens_from_lines(access_lines(spark, data_dir), keep=["log_file", "line_no", *extra])
     return tokens.withColumns(
         {
             "method_word": request_word(F.col("request_line"), 0),
@@ -49,12 +45,47 @@ def lines(spark: SparkSession, data_dir: str, extra: list[str] | None = None) ->
     )
 
 
-def timed_lines(spark: SparkSession, data_dir: str, require_ip: bool = True, extra: list[str] | None = None) -> DataFrame:
-    """Distinct lines with a UTC ``event_time``; lines whose time fails are left out."""
-    df = lines(spark, data_dir, extra=extra).withColumn(
+def _distinct_lines(fields: DataFrame, columns: list[str] | None, extra: list[str]) -> DataFrame:
+    """One row per (log_file, line_no).
+
+    Transport copies are identical in every column, so with ``columns`` given
+    the key and those columns are de-duplicated with a hash aggregate that
+    shuffles only what the query uses.
+    """
+    if columns is None:
+        return fields.dropDuplicates(["log_file", "line_no"])
+    keep = list(dict.fromkeys(["log_file", "line_no", *extra, *columns]))
+    return fields.select(*keep).distinct()
+
+
+def lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None, extra: list[str] | None = None) -> DataFrame:
+    """One tokenized row per (log_file, line_no), with ``method_word`` and ``path``.
+
+    ``path`` is the second word of the request line up to its first '?'.
+    ``columns`` names the token or derived columns the caller needs (all when
+    omitted); ``extra`` names columns of ``access_lines`` to carry along.
+    """
+    extra = extra or []
+    return _distinct_lines(_line_fields(spark, data_dir, extra), columns, extra)
+
+
+def timed_lines(
+    spark: SparkSession,
+    data_dir: str,
+    columns: list[str] | None = None,
+    require_ip: bool = True,
+    extra: list[str] | None = None,
+) -> DataFrame:
+    """Distinct lines with a UTC ``event_time``; lines whose time fails are left out.
+
+    With ``require_ip`` lines without an ip are left out too.
+    """
+    extra = extra or []
+    fields = _line_fields(spark, data_dir, extra).withColumn(
         "event_time", event_time(F.col("time_token"), F.col("zone_token"))
     )
     cond = F.col("event_time").isNotNull()
     if require_ip:
         cond = cond & F.col("ip").isNotNull()
-    return df.filter(cond)
+    cols = None if columns is None else ["event_time", *columns]
+    return _distinct_lines(fields.filter(cond), cols, extra)

@@ -7,13 +7,14 @@ from weblens.operators import behaviour, forecast, graph, traffic
 from weblens.operators import lines as line_ops
 from weblens.operators.lines import DEFAULT_SITE_HOST
 from weblens.plans import inputs
+from weblens.plans.analytics import PROFILE_COLUMNS
 from weblens.sources.tables import read_table
 from weblens.storage import run_dir, shared_dir
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
-    timed = inputs.timed_lines(spark, data_dir)
+    timed = inputs.timed_lines(spark, data_dir, PROFILE_COLUMNS)
     return behaviour.with_subnet_features(behaviour.behaviour_features(timed), timed).checkpoint(eager=True)
 
 
@@ -52,7 +53,7 @@ def client_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def navigation_edges(spark: SparkSession, data_dir: str, site_host: str = DEFAULT_SITE_HOST) -> DataFrame:
-    transitions = line_ops.referrer_path_transitions(inputs.lines(spark, data_dir), site_host)
+    transitions = line_ops.referrer_path_transitions(inputs.lines(spark, data_dir, ["ip", "referrer", "path"]), site_host)
     return transitions.select(F.col("from_path").alias("src"), F.col("to_path").alias("dst"), F.col("transitions").cast("double").alias("weight"))
 
 
@@ -63,5 +64,5 @@ def page_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of the next day's hourly requests (UTC) from the observed hourly series."""
-    series = line_ops.hourly_series(inputs.timed_lines(spark, data_dir, require_ip=False))
+    series = line_ops.hourly_series(inputs.timed_lines(spark, data_dir, [], require_ip=False))
     return forecast.forecast_next_day(series)
