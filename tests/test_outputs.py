@@ -122,3 +122,18 @@ def test_batch_job_with_csv_handoff(spark, small_dir):
     # Cleansing the CSV hand-off gives the same report as the in-memory chain.
     from_files = reports.hourly_across_clients(layers.curated_from_raw(back)).collect()
     assert sorted(from_files) == sorted(spark.table("batch_csv.log_across_device").collect())
+
+
+def test_stage_jobs_through_csv_match_in_memory_chain(spark, odd_dir):
+    from weblens.plans.jobs import cleansed_job, curated_job, raw_job
+
+    folder = run_dir(spark, "t-stages")
+    spark.sql(f"CREATE DATABASE stages LOCATION '{folder}/wh'")
+    raw_job(spark, table_path(odd_dir, "access_lines"), f"{folder}/raw", table="stages.raw_log_details")
+    cleansed = cleansed_job(spark, f"{folder}/raw", f"{folder}/cleansed", table="stages.cleanse_log_details")
+    across = curated_job(spark, f"{folder}/cleansed", TableNames().qualified("stages"))
+    assert sorted(across.collect()) == sorted(pipeline.hourly_across_clients(spark, odd_dir).collect())
+    expected = inputs.cleansed_rows(spark, odd_dir).drop("row_id").collect()
+    assert diff(cleansed.drop("row_id").collect(), expected) == []
+    per_client = spark.table("stages.log_per_device")
+    assert sorted(per_client.collect()) == sorted(pipeline.hourly_per_client(spark, odd_dir).collect())

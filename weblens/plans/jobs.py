@@ -10,7 +10,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import layers, reports
+from weblens.schemas import CLEANSED_SCHEMA
 from weblens.sinks.files import append_csv
+from weblens.sources.csv import read_csv_strings, read_csv_typed
 from weblens.sources.logs import access_log_tokens
 from weblens.sources.tables import spread_for_parallelism
 
@@ -85,3 +87,47 @@ def run_batch_job(
     per_client, across = reports.hourly_reports(curated)
     _store(spark, per_client, names.per_client, sink)
     return _store(spark, across, names.across, sink)
+
+
+# The three stage jobs, chained through CSV hand-off folders --------------------------------
+
+
+def raw_job(
+    spark: SparkSession, lines_path: str, handoff_dir: str, table: str = "raw_log_details", mode: str = "append"
+) -> DataFrame:
+    """Raw stage: tokenize landed lines, store the raw table and append it to the hand-off folder.
+
+    ``lines_path`` holds Parquet files of (log_file, line_no, received_at, line).
+    The table is stored first and the hand-off written from the stored copy,
+    so both carry the same row ids.
+    """
+    lines = spread_for_parallelism(spark.read.parquet(lines_path))
+    raw = _store(spark, layers.raw_layer(access_log_tokens(lines)), table, SinkOptions(mode=mode))
+    append_csv(raw, handoff_dir)
+    return raw
+
+
+def cleansed_job(
+    spark: SparkSession, raw_handoff_dir: str, handoff_dir: str, table: str = "cleanse_log_details", mode: str = "append"
+) -> DataFrame:
+    """Cleansed stage: read the raw hand-off as text, cleanse, store and append to the next hand-off."""
+    raw = read_csv_strings(spark, raw_handoff_dir)
+    cleansed = _store(spark, layers.cleansed_layer(raw), table, SinkOptions(mode=mode))
+    append_csv(cleansed, handoff_dir)
+    return cleansed
+
+
+def curated_job(
+    spark: SparkSession, cleansed_handoff_dir: str, tables: TableNames | None = None, mode: str = "overwrite"
+) -> DataFrame:
+    """Curated stage: read the cleansed hand-off typed, store the curated table and both reports.
+
+    Returns the hourly report across clients as stored.
+    """
+    names = tables or TableNames()
+    cleansed = read_csv_typed(spark, cleansed_handoff_dir, CLEANSED_SCHEMA)
+    sink = SinkOptions(mode=mode)
+    curated = _store(spark, layers.curated_layer(cleansed), names.curated, sink)
+    per_client, across = reports.hourly_reports(curated)
+    _store(spark, per_client, names.per_client, sink)
+    return _store(spark, across, names.across, sink)
