@@ -115,12 +115,19 @@ _IPV6 = (
 def ip_subnet(ip: Column) -> Column:
     """Network block of a client address.
 
-    IPv4 'a.b.c.d' gives 'a.b.c.0/24'.  A valid IPv6 address gives its first
-    three 16-bit groups in lower-case hex without leading zeros, expanded
-    where '::' shortens them, plus '::/48'.  Anything else gives NULL.
+    IPv4 'a.b.c.d' gives 'a.b.c.0/24'.  A valid IPv6 address (a '%zone'
+    suffix and a dotted IPv4 tail allowed) gives its first three 16-bit groups
+    in lower-case hex without leading zeros, expanded where '::' shortens
+    them, plus '::/48'.  Anything else gives NULL.
     """
     v4 = F.concat(F.substring_index(ip, ".", 3), F.lit(".0/24"))
-    lowered = F.lower(ip)
+    unzoned = F.regexp_replace(F.lower(ip), "%[^%]+$", "")
+    tail = F.regexp_extract(unzoned, ":([0-9.]+)$", 1)
+    # A dotted IPv4 tail stands for the last two groups.
+    lowered = F.when(
+        unzoned.contains("."),
+        F.when(tail.rlike(_IPV4), F.regexp_replace(unzoned, "[0-9.]+$", "0:0")),
+    ).otherwise(unzoned)
     head = F.substring_index(lowered, "::", 1)
     has_gap = lowered.contains("::")
     head_groups = F.when(head == "", F.array().cast("array<string>")).otherwise(F.split(head, ":"))
@@ -131,4 +138,4 @@ def ip_subnet(ip: Column) -> Column:
         lambda g: F.coalesce(F.nullif(F.regexp_replace(g, "^0+", ""), F.lit("")), F.lit("0")),
     )
     v6 = F.concat(F.array_join(first3, ":"), F.lit("::/48"))
-    return F.when(ip.rlike(_IPV4), v4).when(ip.contains(":") & ip.rlike(_IPV6), v6)
+    return F.when(ip.rlike(_IPV4), v4).when(ip.contains(":") & F.coalesce(lowered.rlike(_IPV6), F.lit(False)), v6)
