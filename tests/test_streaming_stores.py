@@ -49,7 +49,7 @@ def test_sliding_windows_count_each_line_twice(spark):
 
 
 def test_late_line_merges_two_sessions(spark):
-    store = SessionStore(spark, run_dir(spark, "t-sessions"), buckets=4)
+    store = SessionStore(spark, run_dir(spark, "t-sessions"))
     def one_ip(i):
         return "10.0.0.9"
 
@@ -62,3 +62,25 @@ def test_late_line_merges_two_sessions(spark):
     store.merge(timed(bridge), 1)
     rows = [tuple(r) for r in store.sessions().collect()]
     assert rows == [("10.0.0.9", dt.datetime(2024, 1, 2, 12, 0), dt.datetime(2024, 1, 2, 12, 50), 3)]
+
+
+def test_session_store_replay_and_uncommitted_version(spark):
+    store = SessionStore(spark, run_dir(spark, "t-sessions-replay"))
+
+    def one_ip(i):
+        return "10.0.0.8"
+
+    first = made_up_lines(spark, 0, 3, lambda i: 200, 0, one_ip)
+    store.merge(timed(first), 0)
+    late = made_up_lines(spark, 20, 2, lambda i: 200, 10, one_ip)
+    # A failed attempt: the version folder is written but its manifest is not.
+    fresh = timed(late).select("ip", "event_time")
+    from weblens.operators.sessions import client_sessions
+
+    client_sessions(fresh).withColumn("end_day", F.to_date("session_end")).write.mode("overwrite").partitionBy("end_day").parquet(
+        f"{store.root}/versions/v=1"
+    )
+    assert [tuple(r) for r in store.sessions().collect()] == [("10.0.0.8", dt.datetime(2024, 1, 2, 12, 0), dt.datetime(2024, 1, 2, 12, 0, 2), 3)]
+    store.merge(timed(late), 1)
+    store.merge(timed(late), 1)
+    assert [tuple(r) for r in store.sessions().collect()] == [("10.0.0.8", dt.datetime(2024, 1, 2, 12, 0), dt.datetime(2024, 1, 2, 12, 20, 1), 5)]

@@ -84,18 +84,6 @@ class WindowCountStore:
         return self.spark.read.schema(schema).parquet(path).drop("day")
 
 
-_SESSION_SCHEMA = T.StructType(
-    [
-        T.StructField("ip", T.StringType()),
-        T.StructField("session_start", T.TimestampType()),
-        T.StructField("session_end", T.TimestampType()),
-        T.StructField("requests", T.LongType()),
-        T.StructField("applied_batch", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
-
 def merge_session_intervals(intervals: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Merge per-client session intervals whose gap is at most ``gap_seconds``.
 
@@ -117,48 +105,106 @@ def merge_session_intervals(intervals: DataFrame, gap_seconds: int = DEFAULT_GAP
     ).drop("_g")
 
 
+_SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("ip", T.StringType()),
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("requests", T.LongType()),
+        T.StructField("end_day", T.DateType()),
+    ]
+)
+_MANIFEST_SCHEMA = "end_day date, version long"
+
+
 class SessionStore:
     """Client sessions revised as lines arrive, late lines included.
 
-    Sessions are stored in ``buckets`` partitions by a hash of the client.  A
-    batch's sessions are merged with the stored sessions of the buckets it
-    touches; every row of a rewritten bucket records the batch applied last,
-    so a batch replayed after a failure skips buckets it already reached.
+    Sessions are stored by the UTC day they end, in one folder per batch
+    version (``versions/v=<batch>/end_day=<day>``).  A manifest per committed
+    batch (``manifests/batch=<id>``) maps each end day to the version holding
+    it.  Merging a batch reads the previous manifest, takes only the stored
+    sessions that end after the batch's earliest line minus the gap (no other
+    session can be reached by its lines), chains them with the batch's own
+    sessions, writes the rewritten days under the batch's version, and commits
+    by writing its manifest last.  A replayed batch redoes the same work from
+    the same base, and an uncommitted version folder is never read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, gap_seconds: int = DEFAULT_GAP_SECONDS):
+    def __init__(self, spark: SparkSession, root: str, gap_seconds: int = DEFAULT_GAP_SECONDS):
         self.spark = spark
-        self.path = f"{root.rstrip('/')}/sessions"
-        self.buckets = buckets
+        self.root = root.rstrip("/")
         self.gap = gap_seconds
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col("ip")), F.lit(self.buckets)).cast("int")
-
-    def read(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed_batches(self) -> list[int]:
+        """Ids of batches whose manifest was written completely."""
+        jvm, fs = self._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifests")
+        if not fs.exists(folder):
+            return []
+        ids = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
+    def _manifest(self, batch_id: int) -> list[tuple]:
+        rows = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/manifests/batch={batch_id}").collect()
+        return [(r.end_day, r.version) for r in rows]
+
+    def _read(self, entries: list[tuple]) -> DataFrame:
+        by_version: dict[int, list] = {}
+        for day, version in entries:
+            by_version.setdefault(version, []).append(day)
+        parts = [
+            self.spark.read.schema(_SESSION_SCHEMA).parquet(f"{self.root}/versions/v={version}").filter(F.col("end_day").isin(days))
+            for version, days in sorted(by_version.items())
+        ]
+        if not parts:
             return self.spark.createDataFrame([], _SESSION_SCHEMA)
-        return self.spark.read.schema(_SESSION_SCHEMA).parquet(self.path)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def current(self) -> list[tuple]:
+        done = self.committed_batches()
+        return self._manifest(done[-1]) if done else []
+
+    def sessions(self) -> DataFrame:
+        return self._read(self.current()).select("ip", "session_start", "session_end", "requests")
 
     def merge(self, timed: DataFrame, batch_id: int) -> None:
         """Merge distinct timed lines (ip, event_time) of one batch."""
         shared_dir(self.spark)
-        fresh = client_sessions(timed, self.gap).withColumn("bucket", self._bucket()).checkpoint(eager=True)
-        touched = touched_buckets(fresh, "bucket")
-        if not touched:
+        done = self.committed_batches()
+        if batch_id in done:
             return
-        stored = self.read().filter(F.col("bucket").isin(touched))
-        done = [r[0] for r in stored.groupBy("bucket").agg(F.max("applied_batch")).filter(F.col("max(applied_batch)") >= batch_id).collect()]
-        todo = [b for b in touched if b not in done]
-        if not todo:
+        base = [b for b in done if b < batch_id]
+        entries = self._manifest(base[-1]) if base else []
+        fresh = client_sessions(timed, self.gap).checkpoint(eager=True)
+        reach = fresh.select(
+            utc_date(F.timestamp_seconds(F.unix_seconds(F.min("session_start")) - self.gap))
+        ).first()[0]
+        if reach is None:
             return
-        intervals = stored.filter(F.col("bucket").isin(todo)).select("ip", "session_start", "session_end", "requests").unionByName(
-            fresh.filter(F.col("bucket").isin(todo)).select("ip", "session_start", "session_end", "requests")
+        kept = [(d, v) for d, v in entries if d < reach]
+        reread = [(d, v) for d, v in entries if d >= reach]
+        stored = self._read(reread).select("ip", "session_start", "session_end", "requests")
+        merged = merge_session_intervals(stored.unionByName(fresh.select("ip", "session_start", "session_end", "requests")), self.gap)
+        merged = merged.withColumn("end_day", utc_date(F.col("session_end"))).checkpoint(eager=True)
+        merged.write.mode("overwrite").partitionBy("end_day").parquet(f"{self.root}/versions/v={batch_id}")
+        days = [r[0] for r in merged.select("end_day").distinct().collect()]
+        manifest = kept + [(d, batch_id) for d in days]
+        (
+            self.spark.createDataFrame(manifest, _MANIFEST_SCHEMA)
+            .coalesce(1)
+            .write.mode("overwrite")
+            .parquet(f"{self.root}/manifests/batch={batch_id}")
         )
-        merged = merge_session_intervals(intervals, self.gap).select(
-            "ip", "session_start", "session_end", "requests", F.lit(batch_id).cast("long").alias("applied_batch"), self._bucket().alias("bucket")
-        ).checkpoint(eager=True)
-        write_partitioned(merged, self.path, ["bucket"])
-
-    def sessions(self) -> DataFrame:
-        return self.read().select("ip", "session_start", "session_end", "requests")
