@@ -82,3 +82,20 @@ def hourly_all_methods(curated_unrewritten: DataFrame) -> DataFrame:
         .groupBy("day_hour", "method")
         .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("clients"))
     )
+
+
+def hourly_bytes_per_client(curated: DataFrame) -> DataFrame:
+    """Requests, kilobytes served and responses of unknown size per (day_hour, ip).
+
+    Same grain and hour buckets as the per-client method report, so both can
+    be joined on (day_hour, ip); 'Na' hours are kept.
+    """
+    return (
+        curated.select(day_hour(F.col("datetime")).alias("day_hour"), "ip", "size")
+        .groupBy("day_hour", "ip")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.coalesce(F.sum("size"), F.lit(0.0)).alias("kb_served"),
+            F.count_if(F.col("size").isNull()).alias("unknown_size"),
+        )
+    )

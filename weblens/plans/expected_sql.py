@@ -547,8 +547,16 @@ SELECT day_hour, CAST(count(*) AS BIGINT) AS no_of_clients, CAST(sum(no_put) AS
        CAST(sum(no_post) AS BIGINT) AS no_post, CAST(sum(no_head) AS BIGINT) AS no_head
 FROM per_client GROUP BY day_hour"""
 
+HOURLY_BYTES_PER_CLIENT_SQL = f"""{_LINE_LAYERS},
+{CURATED_CTE}
+SELECT CASE WHEN datetime LIKE '%:%' THEN replace(split_part(datetime, ':', 1) || ':' || split_part(datetime, ':', 2), ':', ' ')
+            ELSE datetime END AS day_hour, ip,
+       count(*) AS requests, coalesce(sum(size), 0.0) AS kb_served, count(*) FILTER (WHERE size IS NULL) AS unknown_size
+FROM curated GROUP BY 1, 2"""
+
 BY_QUERY.update(
     {
+        "hourly_bytes_per_client": HOURLY_BYTES_PER_CLIENT_SQL,
         "incremental_hourly_merge": HOURLY_TOTALS_SQL,
         "incremental_per_client_merge": PER_CLIENT_COUNTS_SQL,
     }

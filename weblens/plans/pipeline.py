@@ -65,3 +65,8 @@ def chronological_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame
 def hourly_all_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests and clients for every method as written."""
     return reports.hourly_all_methods(inputs.curated_rows(spark, data_dir, rewrite_method=False))
+
+
+def hourly_bytes_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kilobytes served per client and written hour over the delivered lines."""
+    return reports.hourly_bytes_per_client(inputs.curated_rows(spark, data_dir))
