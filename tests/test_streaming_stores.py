@@ -84,3 +84,22 @@ def test_session_store_replay_and_uncommitted_version(spark):
     store.merge(timed(late), 1)
     store.merge(timed(late), 1)
     assert [tuple(r) for r in store.sessions().collect()] == [("10.0.0.8", dt.datetime(2024, 1, 2, 12, 0), dt.datetime(2024, 1, 2, 12, 20, 1), 5)]
+
+
+def test_funnel_across_bucket_edges(spark):
+    from weblens.operators.sessions import checkout_funnel_daily
+
+    # Made-up visits: one crosses 13:00 with a cart before its first view; another views without carting.
+    events = [
+        ("10.0.0.1", "12:40", "/api/v2/cart/1"),
+        ("10.0.0.1", "12:50", "/product/5"),
+        ("10.0.0.1", "13:10", "/api/v2/cart/2"),
+        ("10.0.0.1", "13:20", "/checkout?step=1"),
+        ("10.0.0.2", "14:00", "/api/v2/cart/3"),
+        ("10.0.0.2", "14:10", "/product/1"),
+        ("10.0.0.3", "15:00", "/checkout"),
+    ]
+    rows = [(ip, dt.datetime(2024, 1, 2, int(hm[:2]), int(hm[3:])), path) for ip, hm, path in events]
+    timed_df = spark.createDataFrame(rows, "ip string, event_time timestamp, path string")
+    got = [tuple(r) for r in checkout_funnel_daily(timed_df).collect()]
+    assert got == [(dt.date(2024, 1, 2), 3, 2, 1, 1)]

@@ -76,12 +76,7 @@ def session_anchors(per_local: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS
     joined = per_local.join(summary.select("ip", "bucket", "cont", "_plb", "_pll"), ["ip", "bucket"])
     first_continues = (F.col("local") == 1) & F.col("cont")
     return joined.select(
-        "ip",
-        "bucket",
-        "local",
-        "s",
-        "e",
-        "c",
+        *per_local.columns,
         F.when(first_continues, F.col("_plb")).otherwise(F.col("bucket")).alias("anchor_bucket"),
         F.when(first_continues, F.col("_pll")).otherwise(F.col("local")).alias("anchor_local"),
     )
@@ -136,29 +131,44 @@ def session_length_histogram(sessions: DataFrame) -> DataFrame:
 def checkout_funnel_daily(timed: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Per UTC day of session start: sessions, and those that viewed, carted and checked out in order.
 
-    Only funnel lines are joined back to their sessions, and each step is a
-    grouped minimum, so a long session of a busy client is never ranked in
-    one task.
+    Everything comes from one aggregate per local session (bounded by the
+    bucket length): its first product view, its first cart action at or after
+    that view, its first cart action, and its last checkout.  Local sessions
+    of one visit are disjoint in time, so the visit's first cart action at or
+    after its first view is the first such action in the local session holding
+    that view, or the first cart action of a later local session.  No line is
+    joined back to its session.
     """
     path = F.col("path")
-    stage = (
-        F.when(path.startswith("/product/"), F.lit("view"))
-        .when(path.startswith("/api/v2/cart"), F.lit("cart"))
-        .when(path.startswith("/checkout"), F.lit("checkout"))
+    t = F.col("_t")
+    view = F.when(path.startswith("/product/"), t)
+    cart = F.when(path.startswith("/api/v2/cart"), t)
+    checkout = F.when(path.startswith("/checkout"), t)
+    local = local_sessions(timed, gap_seconds, keep=["path"])
+    local = local.withColumn("_mv", F.min(view).over(Window.partitionBy("ip", "bucket", "local")))
+    per_local = local.groupBy("ip", "bucket", "local").agg(
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.min("event_time").alias("s"),
+        F.max("event_time").alias("e"),
+        F.count(F.lit(1)).alias("c"),
+        F.min(view).alias("mv"),
+        F.min(F.when(t >= F.col("_mv"), cart)).alias("mc_after"),
+        F.min(cart).alias("mc"),
+        F.max(checkout).alias("mx"),
+    )
+    anchored = session_anchors(per_local, gap_seconds)
+    visit = Window.partitionBy("ip", "anchor_bucket", "anchor_local")
+    v = F.min("mv").over(visit)
+    candidate = F.when(F.col("mv") == v, F.col("mc_after")).when(F.col("mc") >= v, F.col("mc"))
+    per_visit = (
+        anchored.withColumn("_cand", candidate)
+        .groupBy("ip", "anchor_bucket", "anchor_local")
+        .agg(F.min("s").alias("session_start"), F.min("mv").alias("v"), F.min("_cand").alias("cart"), F.max("mx").alias("last_checkout"))
     )
-    lines = lines_with_sessions(timed.withColumn("stage", stage), gap_seconds, keep=["stage"])
-    key = ["ip", "session_key"]
-    sessions = lines.groupBy(*key).agg(F.min("event_time").alias("session_start"))
-    steps = lines.filter(F.col("stage").isNotNull()).select(*key, "stage", "_t")
-    view = steps.filter(F.col("stage") == "view").groupBy(*key).agg(F.min("_t").alias("v"))
-    carts = steps.filter(F.col("stage") == "cart").join(view, key).filter(F.col("_t") >= F.col("v"))
-    cart = carts.groupBy(*key).agg(F.min("_t").alias("c"))
-    outs = steps.filter(F.col("stage") == "checkout").join(cart, key).filter(F.col("_t") >= F.col("c"))
-    out = outs.groupBy(*key).agg(F.lit(True).alias("o"))
-    funnel = sessions.join(view, key, "left").join(cart, key, "left").join(out, key, "left")
-    return funnel.groupBy(utc_date(F.col("session_start")).alias("day")).agg(
+    return per_visit.groupBy(utc_date(F.col("session_start")).alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count("v").alias("viewed"),
-        F.count("c").alias("carted"),
-        F.count("o").alias("checked_out"),
+        F.count("cart").alias("carted"),
+        F.count_if(F.col("last_checkout") >= F.col("cart")).alias("checked_out"),
     )
