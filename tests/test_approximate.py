@@ -79,9 +79,15 @@ def test_line_sample_is_reproducible_and_sized_by_law(spark, odd_dir):
         assert abs(sampled.get(f, 0) - m * p) <= 5 * math.sqrt(m * p * (1 - p)) + 1
 
 
-def test_hybrid_distinct_sketches_large_groups(spark):
-    from weblens.operators.approx import hybrid_distinct
+def test_distinct_estimate_exact_small_and_close_large(spark):
+    from weblens.operators.approx import distinct_estimate
 
-    df = spark.range(50000).select((F.col("id") % 2).alias("g"), (F.col("id") % 20000).cast("string").alias("v"))
-    got = {r.g: r.n for r in hybrid_distinct(df, ["g"], "v", "n", exact_below=1000).collect()}
-    assert abs(got[0] - 10000) <= 500 and abs(got[1] - 10000) <= 500
+    df = spark.range(60000).select(
+        (F.col("id") % 3).alias("g"),
+        F.when(F.col("id") % 11 == 0, None).otherwise((F.col("id") % (F.col("id") % 3 * 20000 + 5)).cast("string")).alias("v"),
+    )
+    got = {r.g: (r.requests, r.n) for r in distinct_estimate(df, ["g"], "v", "n").collect()}
+    exact = {r.g: r.c for r in df.groupBy("g").agg(F.count_distinct("v").alias("c")).collect()}
+    assert got[0] == (20000, exact[0])
+    for g in (1, 2):
+        assert abs(got[g][1] - exact[g]) <= 0.05 * exact[g]

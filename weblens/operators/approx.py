@@ -1,30 +1,20 @@
-"""Distinct counts that are exact for small groups and sketched for large ones."""
+"""Distinct counts with bounded memory that are exact for small groups."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hybrid_distinct(df: DataFrame, keys: list[str], col: str, out: str, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Per group of ``keys``: row count ``requests`` and the distinct non-NULL values of ``col`` as ``out``.
+def distinct_estimate(df: DataFrame, keys: list[str], col: str, out: str, lg_nominal_entries: int = 14) -> DataFrame:
+    """Per group of ``keys``: row count ``requests`` and distinct non-NULL ``col`` values as ``out``.
 
-    Every group gets a HyperLogLog++ estimate (bounded memory, merged before
-    the shuffle).  Groups estimated below ``exact_below`` are then counted
-    exactly by de-duplicating their (group, value) pairs, which moves at most
-    ``exact_below`` pairs per such group; large groups keep the estimate,
-    whose relative standard error is ``rsd``.
+    A theta sketch keeps at most 2^``lg_nominal_entries`` hashes per group:
+    below that many distinct values it holds them all and the count is exact;
+    above, the relative standard error is about 1/sqrt(2^lg) (0.8% at 14).
+    Sketches merge before the shuffle, so one pass over the input suffices
+    and no (group, value) pairs are shuffled.
     """
-    sketch = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("requests"), F.approx_count_distinct(col, rsd).alias("_estimate")
+    sketch = F.theta_sketch_agg(col, lg_nominal_entries)
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.theta_sketch_estimate(sketch).cast("double").alias(out),
     )
-    small = sketch.filter(F.col("_estimate") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .filter(F.col(col).isNotNull())
-        .select(*keys, col)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = sketch.join(exact, keys, "left")
-    value = F.when(F.col("_estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_estimate"))
-    return joined.select(*keys, "requests", value.cast("double").alias(out))

@@ -14,7 +14,7 @@ from weblens.functions.clock import utc_date, utc_hour, utc_minute
 from weblens.functions.fields import is_error_status_token, referrer_host, referrer_path_after_host, status_class_of_token
 from weblens.functions.times import log_date_of_time_token
 from weblens.functions.tokens import request_word
-from weblens.operators.approx import hybrid_distinct
+from weblens.operators.approx import distinct_estimate
 
 # Default host name of the shop; referrers from it are internal navigation.
 DEFAULT_SITE_HOST = "www.north-pine-outfitters.example"
@@ -278,10 +278,10 @@ def late_arrival_report(timed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_paths_daily(timed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and distinct paths per UTC day, sketched for days with very many paths."""
+def approx_distinct_paths_daily(timed: DataFrame) -> DataFrame:
+    """Exact requests and sketched distinct paths per UTC day (exact below 16384 paths)."""
     days = timed.select(utc_date(F.col("event_time")).alias("day"), "path")
-    return hybrid_distinct(days, ["day"], "path", "paths_estimate", rsd=rsd)
+    return distinct_estimate(days, ["day"], "path", "paths_estimate")
 
 
 def sample_lines(access_lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

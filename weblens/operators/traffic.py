@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions.fields import ip_subnet, status_class, trim_to_null
 from weblens.functions.times import day_hour, parse_log_time, written_date, written_hour
-from weblens.operators.approx import hybrid_distinct
+from weblens.operators.approx import distinct_estimate
 from weblens.operators.layers import handoff_values
 from weblens.schemas import MISSING_TEXT, RECORD_FIELDS
 
@@ -201,10 +201,10 @@ def dedupe_rate_daily(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_clients_hourly(cleansed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact requests and distinct clients per written hour, sketched for very busy hours."""
+def approx_distinct_clients_hourly(cleansed: DataFrame) -> DataFrame:
+    """Exact requests and sketched distinct clients per written hour (exact below 16384 clients)."""
     dated = cleansed.filter(F.col("datetime").isNotNull()).select(day_hour(F.col("datetime")).alias("day_hour"), "ip")
-    return hybrid_distinct(dated, ["day_hour"], "ip", "clients_estimate", rsd=rsd)
+    return distinct_estimate(dated, ["day_hour"], "ip", "clients_estimate")
 
 
 def approx_size_percentiles_hourly(cleansed: DataFrame, accuracy: int = 10000) -> DataFrame:
