@@ -40,13 +40,33 @@ def test_detail_layers_never_shuffle_to_one_task(spark, small_dir, name):
 
 
 def test_per_client_rows_never_shuffle_to_one_task(spark, small_dir):
-    # The only single-task exchange may carry the per-hour table (keyed by day_hour alone).
+    # A single-task exchange may only carry per-partition row counts (keyed by the partition id).
     text = plan_text(pipeline.hourly_per_client(spark, small_dir))
     lines = text.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             below = "\n".join(lines[i + 1 : i + 4])
-            assert re.search(r"HashAggregate\(keys=\[day_hour#\d+\]", below), below
+            assert re.search(r"HashAggregate\(keys=\[_p#\d+\]", below), below
+
+
+def test_range_numbering_splits_a_hot_hour(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from weblens.operators.numbering import number_by_range
+
+    # Made-up per-client rows: one hour holds 90% of them.
+    df = spark.range(20000).select(
+        F.when(F.col("id") < 18000, F.lit("01-02-2024 03")).otherwise(F.format_string("01-0%d-2024 04", F.col("id") % 9 + 1)).alias("day_hour"),
+        F.format_string("10.%d.%d.%d", F.col("id") % 251, (F.col("id") / 251).cast("int") % 251, F.col("id") % 7).alias("ip"),
+    ).dropDuplicates(["day_hour", "ip"])
+    got = sorted(tuple(r) for r in number_by_range(df, ["day_hour", "ip"], partitions=8).collect())
+    expected = sorted(
+        tuple(r) for r in df.select("day_hour", "ip", (F.row_number().over(Window.orderBy("day_hour", "ip")) - 1).alias("row_id")).collect()
+    )
+    assert got == expected
+    sizes = [r["count"] for r in df.repartitionByRange(8, "day_hour", "ip").groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.5 * sum(sizes)
 
 
 def test_tokens_are_built_once_per_line(spark, small_dir):

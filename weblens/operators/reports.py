@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions.times import day_hour, hour_start_of_day_hour
-from weblens.operators.numbering import number_small_table, number_within_groups
+from weblens.operators.numbering import number_by_range, number_small_table
 from weblens.schemas import ACROSS_COLUMNS, COUNTED_METHODS, PER_CLIENT_COLUMNS
 
 
@@ -46,12 +46,15 @@ def sort_by_hour(df: DataFrame, chronological: bool = False) -> DataFrame:
 
 
 def hourly_reports(curated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both numbered reports from curated rows: (per client, across clients)."""
+    """Both numbered reports from curated rows: (per client, across clients).
+
+    Per-client ids come from a range-partitioned numbering, so an hour with
+    very many clients is spread over many tasks; the hourly report has one
+    row per hour and is numbered directly.
+    """
     per_client = per_client_counts(curated)
     across = across_counts(per_client)
-    numbered_per_client = number_within_groups(
-        per_client, "day_hour", across, "no_of_clients", within_order=[F.col("ip")]
-    ).select(*PER_CLIENT_COLUMNS)
+    numbered_per_client = number_by_range(per_client, ["day_hour", "ip"]).select(*PER_CLIENT_COLUMNS)
     numbered_across = number_small_table(across, [F.col("day_hour")]).select(*ACROSS_COLUMNS)
     return numbered_per_client, numbered_across
 
