@@ -66,7 +66,8 @@ def hourly_per_client(curated: DataFrame) -> DataFrame:
 
 def hourly_across_clients(curated: DataFrame) -> DataFrame:
     """Hourly report across clients numbered 0..n-1 by day_hour."""
-    return hourly_reports(curated)[1]
+    across = across_counts(per_client_counts(curated))
+    return number_small_table(across, [F.col("day_hour")]).select(*ACROSS_COLUMNS)
 
 
 def chronological_hourly_report(curated: DataFrame) -> DataFrame:
