@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from weblens.operators import behaviour, forecast, graph

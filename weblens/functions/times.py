@@ -47,6 +47,14 @@ def written_datetime(text: Column) -> Column:
     )
 
 
+def log_time_date(text: Column) -> Column:
+    """Calendar date of a 'dd/MMM/yyyy:HH:mm:ss' log time, NULL when it is not a real time."""
+    return F.when(
+        parse_log_time(text).isNotNull(),
+        F.make_date(F.substring(text, 8, 4).cast("int"), _month_number(text), F.substring(text, 1, 2).cast("int")),
+    )
+
+
 def format_log_time(ts: Column) -> Column:
     """Print a parsed log time as 'MM-dd-yyyy:HH:mm:ss' in the session time zone."""
     return F.date_format(ts, WRITTEN_TIME_PATTERN)

@@ -8,8 +8,8 @@ or hour is needed.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblens.functions.fields import ip_subnet, status_class, trim_to_null
-from weblens.functions.times import day_hour, parse_log_time, written_date, written_hour
+from weblens.functions.fields import ip_subnet, status_class
+from weblens.functions.times import day_hour, log_time_date, written_date, written_hour
 from weblens.operators.approx import distinct_estimate
 from weblens.operators.layers import handoff_values
 from weblens.schemas import MISSING_TEXT, RECORD_FIELDS
@@ -185,15 +185,7 @@ def dedupe_rate_daily(raw: DataFrame) -> DataFrame:
     day, which is a function of the record's own datetime.
     """
     records = handoff_values(raw).groupBy(*RECORD_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-    dt = F.col("datetime")
-    day = F.when(
-        parse_log_time(dt).isNotNull(),
-        F.make_date(
-            F.substring(dt, 8, 4).cast("int"),
-            ((F.instr(F.lit("JANFEBMARAPRMAYJUNJULAUGSEPOCTNOVDEC"), F.upper(F.substring(dt, 4, 3))) + 2) / 3).cast("int"),
-            F.substring(dt, 1, 2).cast("int"),
-        ),
-    )
+    day = log_time_date(F.col("datetime"))
     return (
         records.groupBy(day.alias("day"))
         .agg(F.sum("n").cast("long").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_records"))
@@ -309,7 +301,6 @@ __all__ = [
     "method_status_rollup",
     "status_code_daily",
     "top_clients",
-    "trim_to_null",
     "user_agent_counts",
     "weekday_hour_profile",
 ]
