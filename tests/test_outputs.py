@@ -137,3 +137,14 @@ def test_stage_jobs_through_csv_match_in_memory_chain(spark, odd_dir):
     assert diff(cleansed.drop("row_id").collect(), expected) == []
     per_client = spark.table("stages.log_per_device")
     assert sorted(per_client.collect()) == sorted(pipeline.hourly_per_client(spark, odd_dir).collect())
+
+
+def test_typed_reader_infers_the_curated_types(spark, odd_dir):
+    from weblens.sources.csv import read_csv_typed
+
+    curated = layers.curated_from_raw(inputs.handoff_raw(spark, odd_dir))
+    folder = run_dir(spark, "t-typed")
+    append_csv(curated, folder)
+    inferred = read_csv_typed(spark, folder)
+    assert inferred.dtypes == curated.dtypes
+    assert diff(inferred.collect(), curated.collect()) == []

@@ -28,9 +28,14 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None =
     """Read a CSV hand-off folder with typed columns.
 
     With a schema no inference pass runs; without one Spark infers the types
-    from the data, which costs an extra pass over the files.
+    from the data, which costs an extra pass over the files.  Inference
+    narrows small ids to 32 bits, so an inferred integer ``row_id`` is widened
+    to the 64-bit type every layer uses.
     """
     reader = spark.read.options(**HANDOFF_READ_OPTIONS)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    df = reader.option("inferSchema", "true").csv(path)
+    if "row_id" in df.columns and isinstance(df.schema["row_id"].dataType, T.IntegerType):
+        df = df.withColumn("row_id", df["row_id"].cast("long"))
+    return df
