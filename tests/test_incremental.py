@@ -58,3 +58,12 @@ def test_late_lines_update_old_hours(spark):
     assert sorted(tuple(r) for r in store.per_client().filter(F.col("no_head") == 0).collect()) == [
         ("01-01-2024 09", "10.0.0.1", 1, 0, 0)
     ]
+
+
+def test_hour_grain_store_gives_the_same_reports(spark, odd_dir, expected):
+    lines = inputs.access_lines(spark, odd_dir)
+    store = HourlyReportStore(spark, run_dir(spark, "t-hour-grain"), grain="hour")
+    for i, batch in enumerate(split_by_received_at(lines, incremental.default_cuts(lines, 2))):
+        store.merge(raw_layer(access_log_tokens(batch)), i)
+    assert diff(store.hourly().collect(), expected[0]) == []
+    assert diff(store.per_client().collect(), expected[1]) == []

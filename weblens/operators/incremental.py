@@ -69,6 +69,18 @@ def day_of_hour(dh: Column) -> Column:
     return F.substring(dh, 1, 10)
 
 
+def record_hour(datetime: Column) -> Column:
+    """Storage bucket of a raw record at hour grain: 'MM-dd-yyyy HH', or 'Na'."""
+    return F.coalesce(F.substring(F.replace(written_datetime(datetime), F.lit(":"), F.lit(" ")), 1, 13), F.lit(MISSING_TEXT))
+
+
+# Storage grain -> (bucket of a raw record, bucket of a report row by its day_hour).
+GRAINS = {
+    "day": (record_day, day_of_hour),
+    "hour": (record_hour, lambda dh: dh),
+}
+
+
 _RECORD_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in RECORD_FIELDS] + [T.StructField("day", T.StringType())]
 )
@@ -79,28 +91,32 @@ _HOURLY_SCHEMA = "day_hour string, no_of_clients bigint, no_put bigint, no_post
 class HourlyReportStore:
     """Per-client and across-client hourly reports kept current batch by batch.
 
-    Folders under ``root``: ``records`` (distinct raw records per written day
-    and batch), ``per_client`` and ``hourly`` (both partitioned by written day).
+    Folders under ``root``: ``records`` (distinct raw records per bucket and
+    batch), ``per_client`` and ``hourly`` (both partitioned by bucket).  The
+    bucket is the written day by default; ``grain="hour"`` keeps more, smaller
+    partitions so that a batch of recent lines recomputes only the hours it
+    touches, which suits frequent micro-batches over very large logs.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, grain: str = "day"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.record_bucket, self.report_bucket = GRAINS[grain]
         self.records = PartitionedFacts(spark, f"{self.root}/records", "day", _RECORD_SCHEMA)
 
     def merge(self, raw: DataFrame, batch_id: int) -> None:
         """Merge raw-layer rows of one batch into the reports."""
         shared_dir(self.spark)
-        batch = dedupe_requests(raw).withColumn("day", record_day(F.col("datetime"))).checkpoint(eager=True)
+        batch = dedupe_requests(raw).withColumn("day", self.record_bucket(F.col("datetime"))).checkpoint(eager=True)
         days = touched_buckets(batch, "day")
         if not days:
             return
         self.records.add(batch, batch_id)
         records = self.records.read(days).select(*RECORD_FIELDS).distinct()
         per_client = per_client_counts(curated_layer(convert_records(records)))
-        per_client = per_client.withColumn("day", day_of_hour(F.col("day_hour"))).checkpoint(eager=True)
+        per_client = per_client.withColumn("day", self.report_bucket(F.col("day_hour"))).checkpoint(eager=True)
         write_partitioned(per_client, f"{self.root}/per_client", ["day"])
-        hourly = across_counts(per_client).withColumn("day", day_of_hour(F.col("day_hour")))
+        hourly = across_counts(per_client).withColumn("day", self.report_bucket(F.col("day_hour")))
         write_partitioned(hourly, f"{self.root}/hourly", ["day"])
 
     def per_client(self) -> DataFrame:

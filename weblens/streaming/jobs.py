@@ -52,9 +52,15 @@ def start_redelivery_dedupe(stream: DataFrame, out_path: str, checkpoint: str, t
     return _start(without_transport_copies(stream), checkpoint, trigger, sink=("parquet", out_path, "append"))
 
 
-def start_report_maintenance(stream: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the per-client and hourly reports current; no line is dropped for lateness."""
-    store = HourlyReportStore(stream.sparkSession, store_root)
+def start_report_maintenance(
+    stream: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None, grain: str = "day"
+) -> StreamingQuery:
+    """Keep the per-client and hourly reports current; no line is dropped for lateness.
+
+    ``grain`` ('day' or 'hour') sets how much a micro-batch recomputes: every
+    written day, or only every written hour, that its lines touch.
+    """
+    store = HourlyReportStore(stream.sparkSession, store_root, grain)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge(raw_layer(access_log_tokens(batch)), batch_id)
