@@ -57,3 +57,21 @@ def test_times_written_and_utc(spark):
         (None, None),
         ("01-01-2024:00:00:00", None),
     ]
+
+
+def test_exact_median_odd_even_and_empty_days(spark):
+    import datetime as dt
+
+    from weblens.operators.traffic import exact_size_median_daily
+
+    # Made-up cleansed rows: three days with 3, 4 and 0 known sizes.
+    rows = [("01-01-2024:00:00:00", v) for v in (3.0, 1.0, 2.0)]
+    rows += [("01-02-2024:10:00:00", v) for v in (4.0, 1.0, 2.0, 2.5, None)]
+    rows += [("01-03-2024:10:00:00", None)]
+    df = spark.createDataFrame(rows, "datetime string, size double")
+    got = sorted(tuple(r) for r in exact_size_median_daily(df).collect())
+    assert got == [
+        (dt.date(2024, 1, 1), 3, 2.0, 2.0),
+        (dt.date(2024, 1, 2), 4, 2.25, 2.375),
+        (dt.date(2024, 1, 3), 0, None, None),
+    ]

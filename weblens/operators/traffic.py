@@ -5,7 +5,7 @@ clock; rows whose datetime is NULL have no day and are left out where a day
 or hour is needed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions.fields import ip_subnet, status_class
@@ -118,16 +118,35 @@ def weekday_hour_profile(cleansed: DataFrame) -> DataFrame:
 
 
 def exact_size_median_daily(cleansed: DataFrame) -> DataFrame:
-    """Exact median (mean of the middle pair when even) and mean size per day."""
-    return (
-        _dated(cleansed)
-        .groupBy("day")
-        .agg(
-            F.count("size").alias("sized"),
-            F.median("size").cast("double").alias("median_kb"),
-            F.avg("size").alias("mean_kb"),
-        )
+    """Exact median (mean of the middle pair when even) and mean size per day.
+
+    Sizes are first counted per (day, size); a window per day then runs over
+    the day's distinct sizes only, finds the sizes holding the middle ranks
+    and averages them.  No task holds more than one day's distinct sizes.
+    """
+    dated = _dated(cleansed)
+    totals = dated.groupBy("day").agg(F.count("size").alias("sized"), F.avg("size").alias("mean_kb"))
+    counts = dated.filter(F.col("size").isNotNull()).groupBy("day", "size").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy("day").orderBy("size")
+    ranked = counts.select(
+        "day",
+        "size",
+        "_c",
+        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("_c").over(Window.partitionBy("day")).alias("_n"),
+    )
+    lower = F.floor((F.col("_n") + 1) / 2)
+    upper = F.floor(F.col("_n") / 2) + 1
+    prev = F.col("_cum") - F.col("_c")
+
+    def holds(rank: Column) -> Column:
+        return (prev < rank) & (rank <= F.col("_cum"))
+
+    middle = ranked.groupBy("day").agg(
+        F.min(F.when(holds(lower), F.col("size"))).alias("_lo"), F.min(F.when(holds(upper), F.col("size"))).alias("_hi")
     )
+    median = F.col("_lo") + (F.col("_hi") - F.col("_lo")) / 2
+    return totals.join(middle, "day", "left").select("day", "sized", median.alias("median_kb"), "mean_kb")
 
 
 def hot_client_share_hourly(cleansed: DataFrame) -> DataFrame:
