@@ -37,3 +37,24 @@ def test_watermark_drops_lines_later_than_two_hours(spark):
     assert got[dt.datetime(2024, 1, 2, 11)] == 1
     assert got[dt.datetime(2024, 1, 2, 13)] == 1
     assert dt.datetime(2024, 1, 2, 23) not in got
+
+
+def test_late_copy_after_restart_is_not_passed_twice(spark):
+    root = run_dir(spark, "t-copies")
+    land(spark, f"{root}/landing/batch=a", [line(1, 10, 0), line(2, 10, 1), line(2, 10, 1)])
+    jobs.start_redelivery_dedupe(line_stream(spark, f"{root}/landing", 1), f"{root}/out", f"{root}/ckpt", {"availableNow": True}).awaitTermination()
+    land(spark, f"{root}/landing/batch=b", [line(2, 10, 1), line(3, 10, 2), line(1 + (1 << 20), 10, 3)])
+    jobs.start_redelivery_dedupe(line_stream(spark, f"{root}/landing", 1), f"{root}/out", f"{root}/ckpt", {"availableNow": True}).awaitTermination()
+    out = spark.read.schema(SCHEMA).parquet(f"{root}/out")
+    assert sorted(r.line_no for r in out.collect()) == [1, 2, 3, 1 + (1 << 20)]
+
+
+def test_range_helpers():
+    import numpy as np
+
+    from weblens.streaming.ranges import _covered, _merge
+
+    ranges = _merge(np.empty((0, 2), dtype=np.int64), np.array([5, 3, 4, 9, 10, 1], dtype=np.int64))
+    assert ranges.tolist() == [[1, 1], [3, 5], [9, 10]]
+    assert _covered(ranges, np.array([0, 1, 2, 3, 5, 6, 9, 11])).tolist() == [False, True, False, True, True, False, True, False]
+    assert _merge(ranges, np.array([2, 6, 7, 8])).tolist() == [[1, 10]]

@@ -13,10 +13,17 @@ def line_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: i
     return reader.parquet(landing_path)
 
 
-def without_transport_copies(stream: DataFrame) -> DataFrame:
+def without_transport_copies(stream: DataFrame, compact_state: bool = True) -> DataFrame:
     """Pass each (log_file, line_no) once, however long after its first copy.
 
-    Native streaming de-duplication: the keys seen so far live in the state
-    store and are checkpointed with the query's progress.
+    By default the state is, per file and block of line numbers, the ranges
+    of lines already passed on (see ``weblens.streaming.ranges``), which stays
+    small however many lines arrive.  ``compact_state=False`` uses Spark's
+    native de-duplication, whose state holds every key seen.  Either state is
+    checkpointed with the query's progress.
     """
+    if compact_state:
+        from weblens.streaming.ranges import without_transport_copies_compact
+
+        return without_transport_copies_compact(stream)
     return stream.dropDuplicates(["log_file", "line_no"])
