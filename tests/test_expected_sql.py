@@ -3,11 +3,11 @@
 import pytest
 
 import compare
-from weblens.plans import analytics, expected_sql, incremental, pipeline
+from weblens.plans import analytics, expected_sql, incremental, ingest, outputs, pipeline
 
 
 def query(name):
-    for module in (pipeline, analytics, incremental):
+    for module in (pipeline, analytics, incremental, outputs, ingest):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

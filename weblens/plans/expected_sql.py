@@ -554,8 +554,28 @@ SELECT CASE WHEN datetime LIKE '%:%' THEN replace(split_part(datetime, ':', 1) |
        count(*) AS requests, coalesce(sum(size), 0.0) AS kb_served, count(*) FILTER (WHERE size IS NULL) AS unknown_size
 FROM curated GROUP BY 1, 2"""
 
+CURATED_ROWS_PER_DAY_SQL = f"""{_LINE_LAYERS},
+{CURATED_CTE}
+SELECT CASE WHEN datetime = 'Na' THEN 'Na' ELSE substr(datetime, 1, 10) END AS day, count(*) AS rows
+FROM curated GROUP BY 1"""
+
+LINES_AND_RAW_ROWS_PER_FILE_SQL = """SELECT log_file, count(*) AS lines,
+       count(*) FILTER (WHERE regexp_replace(line, '\r\z', '') <> '') AS raw_rows
+FROM access_lines GROUP BY log_file"""
+
+RAW_HANDOFF_AS_TEXT_SQL = """SELECT CAST(row_id AS VARCHAR) AS row_id,
+       nullif(trim(ip, ' '), '') AS ip, nullif(trim(datetime, ' '), '') AS datetime,
+       nullif(trim(method, ' '), '') AS method, nullif(trim(request, ' '), '') AS request,
+       nullif(trim(status_code, ' '), '') AS status_code, nullif(trim(size, ' '), '') AS size,
+       nullif(trim(referrer, ' '), '') AS referrer, nullif(trim(user_agent, ' '), '') AS user_agent
+FROM raw_log_details"""
+
 BY_QUERY.update(
     {
+        "access_log_batch_job": HOURLY_ACROSS_CLIENTS_SQL,
+        "export_single_csv": HOURLY_ACROSS_CLIENTS_SQL,
+        "curated_partitioned_write": CURATED_ROWS_PER_DAY_SQL,
+        "resumable_file_ingest": LINES_AND_RAW_ROWS_PER_FILE_SQL,
         "hourly_bytes_per_client": HOURLY_BYTES_PER_CLIENT_SQL,
         "incremental_hourly_merge": HOURLY_TOTALS_SQL,
         "incremental_per_client_merge": PER_CLIENT_COUNTS_SQL,
