@@ -62,6 +62,11 @@ def test_late_line_merges_two_sessions(spark):
     store.merge(timed(bridge), 1)
     rows = [tuple(r) for r in store.sessions().collect()]
     assert rows == [("10.0.0.9", dt.datetime(2024, 1, 2, 12, 0), dt.datetime(2024, 1, 2, 12, 50), 3)]
+    # The first version was fully superseded and, written by this store, removed.
+    import os
+
+    versions = os.listdir(f"{store.root}/versions".removeprefix("file:"))
+    assert versions == ["v=1"]
 
 
 def test_session_store_replay_and_uncommitted_version(spark):

@@ -135,6 +135,8 @@ class SessionStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.gap = gap_seconds
+        # Version folders this store object wrote, the only ones it may remove.
+        self._written: set[int] = set()
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -202,9 +204,18 @@ class SessionStore:
         merged.write.mode("overwrite").partitionBy("end_day").parquet(f"{self.root}/versions/v={batch_id}")
         days = [r[0] for r in merged.select("end_day").distinct().collect()]
         manifest = kept + [(d, batch_id) for d in days]
+        self._written.add(batch_id)
         (
             self.spark.createDataFrame(manifest, _MANIFEST_SCHEMA)
             .coalesce(1)
             .write.mode("overwrite")
             .parquet(f"{self.root}/manifests/batch={batch_id}")
         )
+        self._drop_superseded({v for _, v in manifest})
+
+    def _drop_superseded(self, referenced: set[int]) -> None:
+        """Remove version folders written by this object that the committed manifest no longer uses."""
+        jvm, fs = self._fs()
+        for version in sorted(self._written - referenced):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions/v={version}"), True)
+            self._written.discard(version)
