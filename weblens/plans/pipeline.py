@@ -1,8 +1,8 @@
 """The layer jobs and hourly reports as queries over the landed tables.
 
 Layers built from delivered lines read ``access_lines``; the cleansed and
-curated jobs as the project runs them read the raw hand-off records in
-``raw_log_details``.
+curated queries over hand-off data read the raw records a second collector
+delivers in ``raw_log_details``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
