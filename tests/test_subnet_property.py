@@ -34,10 +34,10 @@ ADDRESSES = st.lists(
 )
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(items=ADDRESSES)
 def test_ip_subnet_matches_ipaddress(spark, items):
     texts = [render(v, v6, style) + junk for v, v6, style, junk in items]
     df = spark.createDataFrame([(t,) for t in texts], "ip string")
-    got = [r[0] for r in df.select(ip_subnet(F.col("ip"))).collect()]
-    assert got == [expected(t) for t in texts]
+    got = sorted((r[0], r[1] or "") for r in df.select("ip", ip_subnet(F.col("ip"))).collect())
+    assert got == sorted((t, expected(t) or "") for t in texts)
