@@ -11,14 +11,14 @@ from weblens.llm.expressions import table
 from weblens.llm.jaccard_join import near_copies
 from weblens.llm.packing import pack_documents
 from weblens.llm.pseudonyms import pseudonymize
-from weblens.llm.quality_rules import judge_quality
+from weblens.llm.quality_rules import keep_good_documents
 from weblens.llm.rows import stored
 from weblens.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules of their language."""
-    return judge_quality(docs, output="quality_verdict").where("quality_verdict.kept").drop("quality_verdict")
+    return keep_good_documents(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

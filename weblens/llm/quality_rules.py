@@ -216,6 +216,16 @@ def judge_quality(
     )
 
 
+def keep_good_documents(documents: DataFrame, text: str = "text", lang: str = "lang", limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The documents whose verdict is to keep them, with their own columns.
+
+    The row number keeps the optimizer from moving the filter below the measures,
+    where it would repeat their expressions many times over.
+    """
+    judged = judge_quality(documents, text, lang, "__quality", limits).withColumn("__row", F.monotonically_increasing_id())
+    return judged.where("__quality.kept and __row >= 0").select([F.col(f"`{c}`") for c in documents.columns])
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts, distances and verdict of every document."""
     judged = judge_quality(table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
