@@ -20,3 +20,8 @@ def utc_hour(ts: Column) -> Column:
 
 def utc_minute(ts: Column) -> Column:
     return utc_truncate(ts, 60)
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """UTC hour of an instant, 0 to 23."""
+    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")

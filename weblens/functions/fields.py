@@ -131,8 +131,11 @@ def ip_subnet(ip: Column) -> Column:
     head = F.substring_index(lowered, "::", 1)
     has_gap = lowered.contains("::")
     head_groups = F.when(head == "", F.array().cast("array<string>")).otherwise(F.split(head, ":"))
-    # With '::' the groups before it are followed by zero groups; pad to three.
-    groups = F.when(has_gap, F.concat(head_groups, F.array_repeat(F.lit("0"), 3))).otherwise(F.split(lowered, ":"))
+    after = F.substring_index(lowered, "::", -1)
+    after_groups = F.when(after == "", F.array().cast("array<string>")).otherwise(F.split(after, ":"))
+    # '::' stands for as many zero groups as the written ones leave of eight.
+    missing = F.greatest(F.lit(8) - F.size(head_groups) - F.size(after_groups), F.lit(0))
+    groups = F.when(has_gap, F.concat(head_groups, F.array_repeat(F.lit("0"), missing), after_groups)).otherwise(F.split(lowered, ":"))
     first3 = F.transform(
         F.slice(groups, 1, 3),
         lambda g: F.coalesce(F.nullif(F.regexp_replace(g, "^0+", ""), F.lit("")), F.lit("0")),

@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weblens.functions.clock import utc_hour_of_day
 from weblens.functions.fields import ip_subnet, is_error_status_token
 from weblens.operators.lines import declares_automation
 
@@ -42,7 +43,7 @@ def _share(cond: Column) -> Column:
 
 def behaviour_features(timed: DataFrame) -> DataFrame:
     """Per-client behaviour features from lines with an event time and an ip."""
-    hour = F.hour(F.col("event_time"))
+    hour = utc_hour_of_day(F.col("event_time"))
     agg = timed.groupBy("ip").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("path").alias("distinct_paths"),
@@ -192,6 +193,8 @@ def kmeans(points: DataFrame, columns: list[str], k: int = 8, seed: int = 11, ma
         centres = new
         if moved == 0 and len(stats) == len(centres):
             break
+    else:
+        raise RuntimeError(f"points still change clusters after {max_iter} steps; raise max_iter")
     return points.withColumn("cluster", _nearest(columns, centres)), centres
 
 

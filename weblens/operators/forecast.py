@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weblens.functions.clock import utc_date
+from weblens.functions.clock import utc_date, utc_hour_of_day
 
 
 def forecast_next_day(series: DataFrame, weekly_weight: float = 0.5, until: dt.date | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def forecast_next_day(series: DataFrame, weekly_weight: float = 0.5, until: dt.d
     ``series`` has (hour_start, requests) with every hour present.  Only
     hours of days up to and including ``until`` are used.
     """
-    days = series.withColumn("day", utc_date(F.col("hour_start"))).withColumn("hod", F.hour("hour_start"))
+    days = series.withColumn("day", utc_date(F.col("hour_start"))).withColumn("hod", utc_hour_of_day(F.col("hour_start")))
     if until is not None:
         days = days.filter(F.col("day") <= F.lit(until))
     last = days.select(F.max("day")).scalar()

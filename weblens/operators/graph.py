@@ -38,7 +38,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
         return y.select("path", (F.col("rank") / y.select(F.sum("rank")).scalar()).alias("rank"))
 
     y = nodes.select("path", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    done = 0
+    done, change = 0, float("inf")
     while done < max_iter:
         nxt = y
         for _ in range(steps_per_check):
@@ -53,5 +53,5 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
         )
         y = nxt
         if change < tol:
-            break
-    return normalized(y)
+            return normalized(y)
+    raise RuntimeError(f"ranks still change by {change:g} after {done} steps; raise max_iter or tol")

@@ -560,7 +560,7 @@ SELECT CASE WHEN datetime = 'Na' THEN 'Na' ELSE substr(datetime, 1, 10) END AS d
 FROM curated GROUP BY 1"""
 
 LINES_AND_RAW_ROWS_PER_FILE_SQL = """SELECT log_file, count(*) AS lines,
-       count(*) FILTER (WHERE regexp_replace(line, '\r\z', '') <> '') AS raw_rows
+       count(*) FILTER (WHERE regexp_replace(line, '\r\\z', '') <> '') AS raw_rows
 FROM access_lines GROUP BY log_file"""
 
 RAW_HANDOFF_AS_TEXT_SQL = """SELECT CAST(row_id AS VARCHAR) AS row_id,

@@ -7,12 +7,12 @@ from weblens.functions.times import event_time
 from weblens.functions.tokens import request_path, request_word
 from weblens.operators import layers
 from weblens.sources.logs import access_log_tokens, tokens_from_lines
-from weblens.sources.tables import read_table, spread_for_parallelism
+from weblens.sources.tables import read_table
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines, spread over all cores when the landed files are few."""
-    return spread_for_parallelism(read_table(spark, data_dir, "access_lines"))
+    return read_table(spark, data_dir, "access_lines")
 
 
 def raw_rows(spark: SparkSession, data_dir: str, whole_value_referrer: bool = False) -> DataFrame:

@@ -8,13 +8,14 @@ one stage, not the chain), and the next stage reads a columnar table.
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weblens.operators import layers, reports
 from weblens.schemas import CLEANSED_SCHEMA
 from weblens.sinks.files import append_csv
 from weblens.sources.csv import read_csv_strings, read_csv_typed
 from weblens.sources.logs import access_log_tokens
-from weblens.sources.tables import spread_for_parallelism
+from weblens.storage import run_dir
 
 
 @dataclass
@@ -76,7 +77,7 @@ def run_batch_job(
     """
     names = (tables or TableNames()).qualified(database)
     sink = sink or SinkOptions()
-    lines = spread_for_parallelism(spark.read.parquet(input_path))
+    lines = spark.read.parquet(input_path)
     raw = _store(spark, layers.raw_layer(access_log_tokens(lines)), names.raw, sink)
     if sink.handoff_dir:
         append_csv(raw, f"{sink.handoff_dir}/raw_log_details")
@@ -98,23 +99,38 @@ def raw_job(
     """Raw stage: tokenize landed lines, store the raw table and append it to the hand-off folder.
 
     ``lines_path`` holds Parquet files of (log_file, line_no, received_at, line).
-    The table is stored first and the hand-off written from the stored copy,
-    so both carry the same row ids.
+    This run's rows are written once to the session's shared folder; the table
+    and the hand-off both take them from there, so they carry the same row ids
+    and rows of earlier runs are never handed on again.  Returns the table.
     """
-    lines = spread_for_parallelism(spark.read.parquet(lines_path))
-    raw = _store(spark, layers.raw_layer(access_log_tokens(lines)), table, SinkOptions(mode=mode))
+    fresh = f"{run_dir(spark, 'raw-job')}/rows"
+    layers.raw_layer(access_log_tokens(spark.read.parquet(lines_path))).write.parquet(fresh)
+    raw = spark.read.parquet(fresh)
     append_csv(raw, handoff_dir)
-    return raw
+    return _store(spark, raw, table, SinkOptions(mode=mode))
 
 
 def cleansed_job(
     spark: SparkSession, raw_handoff_dir: str, handoff_dir: str, table: str = "cleanse_log_details", mode: str = "append"
 ) -> DataFrame:
-    """Cleansed stage: read the raw hand-off as text, cleanse, store and append to the next hand-off."""
-    raw = read_csv_strings(spark, raw_handoff_dir)
-    cleansed = _store(spark, layers.cleansed_layer(raw), table, SinkOptions(mode=mode))
-    append_csv(cleansed, handoff_dir)
-    return cleansed
+    """Cleansed stage: read the raw hand-off as text, cleanse, store and append to the next hand-off.
+
+    The hand-off holds the raw rows of all runs.  When appending, only records
+    that the table lacks (compared without their ids, NULLs equal) are stored and
+    handed on, so a record stays single however many runs deliver it.  Returns
+    the table.
+    """
+    cleansed = layers.cleansed_layer(read_csv_strings(spark, raw_handoff_dir))
+    if mode == "append" and spark.catalog.tableExists(table):
+        values = [c for c in cleansed.columns if c != "row_id"]
+        known = spark.table(table).select(F.xxhash64(*values).alias("_a"), F.hash(*values).alias("_b")).distinct()
+        marked = cleansed.withColumns({"_a": F.xxhash64(*values), "_b": F.hash(*values)})
+        cleansed = marked.join(known, ["_a", "_b"], "left_anti").drop("_a", "_b")
+    fresh = f"{run_dir(spark, 'cleansed-job')}/rows"
+    cleansed.write.parquet(fresh)
+    new = spark.read.parquet(fresh)
+    append_csv(new, handoff_dir)
+    return _store(spark, new, table, SinkOptions(mode=mode))
 
 
 def curated_job(

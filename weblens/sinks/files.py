@@ -13,6 +13,7 @@ HANDOFF_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": "\\",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

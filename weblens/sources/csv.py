@@ -10,6 +10,7 @@ HANDOFF_READ_OPTIONS = {
     "quote": '"',
     "escape": "\\",
     "multiLine": "false",
+    "lineSep": "\n",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

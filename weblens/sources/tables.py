@@ -11,16 +11,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_for_parallelism(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
-
-    A landed file stored as one Parquet row group is read by a single task,
-    which would then tokenize every line alone.  On a cluster reading many
-    files the scan already has more partitions than cores and this is a no-op.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

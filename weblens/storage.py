@@ -3,11 +3,10 @@
 On a cluster, ``spark.checkpoint.dir`` names a folder every executor can
 reach (HDFS, object storage).  Jobs that need scratch or output space take a
 fresh subfolder of it for each run.  Only when the session has no checkpoint
-folder (a local session, as in tests) is a local temporary folder set.
+folder is one set, under its warehouse directory, which executors share too.
 """
 
 import logging
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a local one only when unset."""
+    """The session's shared checkpoint folder, set under the warehouse directory when unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -25,9 +24,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    local = tempfile.mkdtemp(prefix="weblens-checkpoints-")
-    log.warning("spark.checkpoint.dir is unset; using local folder %s (single-machine sessions only)", local)
-    sc.setCheckpointDir(local)
+    fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    log.warning("spark.checkpoint.dir is unset; using %s", fallback)
+    sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir().rstrip("/")
 
 
