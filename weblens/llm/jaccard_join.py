@@ -147,7 +147,7 @@ def _families(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 own = block_keys(shingles, percent)
                 keys.append(own)
                 nodes.append(np.full(len(own), set_hash(shingles) or 0, np.int64))
-        if keys:
+        if sum(map(len, keys)):
             yield from _stars(np.concatenate(keys), np.concatenate(nodes))
 
     def _stars(keys: np.ndarray, nodes: np.ndarray) -> Iterator[pd.DataFrame]:
