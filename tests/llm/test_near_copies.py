@@ -1,8 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from weblens.llm import jaccard_join
 from weblens.llm.jaccard_join import near_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,3 +53,15 @@ def test_odd_rows(spark, odd_documents):
     assert groups[7] == groups[6] == 6
     assert groups[None] == 3
     assert near_copies(odd_documents.limit(0), 3, 90).count() == 0
+
+
+def test_frequencies_do_not_depend_on_batches(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMMON", 5)
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"key": rng.integers(0, 40, 300) ** 2 // 60, "node": rng.integers(0, 30, 300), "required": 1}).sort_values(["key", "node"])
+    nodes = rows.groupby("key")["node"].nunique().clip(upper=5)
+    expected = {(k, n, nodes[k]) for k, n in zip(rows["key"], rows["node"], strict=True) if nodes[k] > 1}
+    for size in (1, 2, 7, 300):
+        batches = (rows.iloc[i : i + size].reset_index(drop=True) for i in range(0, len(rows), size))
+        found = pd.concat(jaccard_join.with_frequency(batches))
+        assert sorted(zip(found["key"], found["node"], found["frequency"], strict=True)) == sorted(expected)

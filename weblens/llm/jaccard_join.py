@@ -3,9 +3,12 @@
 Documents and n-grams form a sparse matrix; its product with itself holds the
 overlap of every pair.  Only blocks that can matter are multiplied:
 
-1. Two sets of given sizes above the threshold differ in few n-grams only.  The
-   n-grams are cut by hash into more blocks than that, so a linked pair must
-   agree in a whole block.  Agreeing sets are gathered into families.
+1. Two sets of given sizes above the threshold differ in few n-grams only.  For
+   high thresholds the n-grams are cut by hash into more blocks than that, so a
+   linked pair must agree in a whole block.  For lower ones such a block would
+   hold a sentence or less, which unrelated texts share; there a linked pair
+   must agree in one of its rarest n-grams.  Agreeing sets are gathered into
+   families.
 2. Each family is multiplied with itself, in blocks of rows and columns that
    add up overlap counts; pairs below the overlap that their sizes demand are
    discarded.  What leaves a block is one row per document: its links and whom
@@ -22,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from weblens.llm.components import connected_components
 from weblens.llm.expressions import table
@@ -32,6 +36,10 @@ from weblens.llm.shingles import mixed, shingle_sets
 BLOCK_ROWS, BLOCK_SHINGLES = 750, 1_000_000
 #: Sets below this size are matched with one n-gram left out, which needs fewer, larger blocks.
 SHORT = 64
+#: Percentage from which on whole column blocks tell families apart; below, rare n-grams do.
+BLOCKS_FROM = 90
+#: N-grams in this many sets or more all rank as the most common ones.
+COMMON = 10_000
 
 
 def set_hash(shingles: np.ndarray) -> int | None:
@@ -137,7 +145,96 @@ def linked_rows(nodes: np.ndarray, blocks: np.ndarray, copies: np.ndarray, sets:
     return pd.DataFrame({"a": nodes, "b": lowest, "links": counted @ copies})
 
 
-def _families(documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _tied(rows: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of sets ``a`` that share a ``key``; rows with another ``b`` tie the two directly."""
+
+    def ties(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come in order of key, so the first set of a key is known when the others arrive."""
+        last_key = last_node = None
+        for batch in batches:
+            key, a, b = (batch[c].to_numpy() for c in ("key", "a", "b"))
+            yield pd.DataFrame({"a": a[a != b], "b": b[a != b]})
+            key, a = key[a == b], a[a == b]
+            if not len(key):
+                continue
+            first = np.concatenate([[key[0] != last_key], key[1:] != key[:-1]])
+            starts = np.where(first, np.arange(len(key)), -1)
+            at = np.maximum.accumulate(starts)
+            lowest = np.where(at < 0, last_node if last_node is not None else 0, a[at])
+            last_key, last_node = key[-1], lowest[-1]
+            other = a != lowest
+            yield pd.DataFrame({"a": a[other], "b": lowest[other]})
+
+    return connected_components(rows.repartition("key").sortWithinPartitions("key").mapInPandas(ties, "a long, b long"))
+
+
+def with_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows whose ``key`` other nodes have too, with the number of those nodes up to ``COMMON``.
+
+    Rows come in order of key and node, repeated ones next to each other.  Only
+    the last key's rows wait for the next batch, and only while they are few.
+    """
+    waiting = pd.DataFrame({"key": [], "node": [], "required": []}, dtype=np.int64)
+    common_key = last = None
+    for batch in batches:
+        key, node = batch["key"].to_numpy(), batch["node"].to_numpy()
+        fresh = np.concatenate([[(key[0], node[0]) != last], (key[1:] != key[:-1]) | (node[1:] != node[:-1])]) if len(key) else np.zeros(0, bool)
+        last = (key[-1], node[-1]) if len(key) else last
+        rows = pd.concat([waiting, batch[fresh]], ignore_index=True)
+        key = rows["key"].to_numpy()
+        if not len(key):
+            continue
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        counts = np.diff(np.append(starts, len(key)))
+        if key[0] == common_key:
+            counts[0] = COMMON
+        complete = len(key) if counts[-1] >= COMMON else starts[-1]
+        common_key = key[-1] if counts[-1] >= COMMON else None
+        lengths = np.diff(np.append(starts, len(key)))
+        rows["frequency"] = np.repeat(np.minimum(counts, COMMON), lengths)
+        waiting = rows.iloc[complete:][["key", "node", "required"]]
+        done = rows.iloc[:complete]
+        yield done[done["frequency"] > 1]
+    if len(waiting) > 1:
+        yield waiting.assign(frequency=len(waiting))
+
+
+def _rare_families(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all sets that share one of their rarest n-grams with another.
+
+    Linked sets have ``percent`` of the n-grams of either in common.  So in any
+    order of all n-grams, the first common one comes before the last ``percent``
+    of each set.  With rare n-grams first, few other sets have it.
+    """
+
+    def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
+        for batch in batches:
+            for start in range(0, len(batch), 200):
+                found = {set_hash(s): s for s in shingle_sets(batch["text"].iloc[start : start + 200].tolist(), words) if len(s)}
+                new = {node: s for node, s in found.items() if node not in seen}
+                seen.update(new)
+                if new:
+                    sizes = np.array([len(s) for s in new.values()])
+                    yield pd.DataFrame(
+                        {
+                            "key": np.concatenate(list(new.values())).view(np.int64),
+                            "node": np.repeat(np.array(list(new), np.int64), sizes),
+                            "required": np.repeat(-(-percent * sizes // 100), sizes),
+                        }
+                    )
+
+    columns = "key long, node long, required long"
+    rows = documents.select("text").mapInPandas(occurrences, columns).repartition("key").sortWithinPartitions("key", "node")
+    shared = rows.mapInPandas(with_frequency, f"{columns}, frequency long")
+    of_node = Window.partitionBy("node")
+    placed = shared.select(
+        "key", "node", "required", F.row_number().over(of_node.orderBy("frequency", "key")).alias("place"), F.count("*").over(of_node).alias("shared")
+    )
+    return _tied(placed.where("place <= shared - required + 1").select("key", F.col("node").alias("a"), F.col("node").alias("b")))
+
+
+def _block_families(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets that agree in a column block with another."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,25 +260,8 @@ def _families(documents: DataFrame, words: int, percent: int) -> DataFrame:
         ties = np.unique(np.stack([nodes, lowest], 1)[nodes != lowest], axis=0)
         yield pd.DataFrame({"key": ties[:, 0], "a": ties[:, 0], "b": ties[:, 1]})
 
-    def ties(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows come in order of key, so the first set of a key is known when the others arrive."""
-        last_key = last_node = None
-        for batch in batches:
-            key, a, b = (batch[c].to_numpy() for c in ("key", "a", "b"))
-            yield pd.DataFrame({"a": a[a != b], "b": b[a != b]})
-            key, a = key[a == b], a[a == b]
-            if not len(key):
-                continue
-            first = np.concatenate([[key[0] != last_key], key[1:] != key[:-1]])
-            starts = np.where(first, np.arange(len(key)), -1)
-            at = np.maximum.accumulate(starts)
-            lowest = np.where(at < 0, last_node if last_node is not None else 0, a[at])
-            last_key, last_node = key[-1], lowest[-1]
-            other = a != lowest
-            yield pd.DataFrame({"a": a[other], "b": lowest[other]})
-
     rows = documents.select("text").mapInPandas(keys, "key long, a long, b long")
-    return connected_components(rows.repartition("key").sortWithinPartitions("key").mapInPandas(ties, "a long, b long"))
+    return _tied(rows)
 
 
 def near_copies(documents: DataFrame, words: int, percent: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,7 +285,8 @@ def near_copies(documents: DataFrame, words: int, percent: int, doc_id: str = "d
     distinct = measured.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
     )
-    members = stored(distinct.join(_families(documents, words, percent), "node"), "near-copies")
+    families = (_block_families if percent >= BLOCKS_FROM else _rare_families)(documents, words, percent)
+    members = stored(distinct.join(families, "node"), "near-copies")
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
