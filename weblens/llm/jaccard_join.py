@@ -40,6 +40,8 @@ SHORT = 64
 BLOCKS_FROM = 90
 #: N-grams in this many sets or more all rank as the most common ones.
 COMMON = 10_000
+#: Times the share of n-grams that linked sets may differ in, the columns that are looked through for n-grams of one set only.
+LOOKED_THROUGH = 2
 
 
 def set_hash(shingles: np.ndarray) -> int | None:
@@ -199,6 +201,32 @@ def with_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield waiting.assign(frequency=len(waiting))
 
 
+def _possible_copies(documents: DataFrame, distinct: DataFrame, words: int, percent: int) -> DataFrame:
+    """Documents without those that hold too many n-grams of their own to resemble any other.
+
+    A set that links with another has ``percent`` of its n-grams in common with
+    it.  Counting the n-grams that no other set has over a part of all columns
+    can only miss some, so no document with a link is left out.
+    """
+    part = np.uint64(min(100, LOOKED_THROUGH * (100 - percent)) * (2**64 // 100))
+
+    def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 200):
+                sets = shingle_sets(batch["text"].iloc[start : start + 200].tolist(), words)
+                found = {set_hash(s): s[: np.searchsorted(s, part)] for s in sets if len(s)}
+                if found:
+                    nodes = np.repeat(np.array(list(found), np.int64), [len(s) for s in found.values()])
+                    yield pd.DataFrame({"key": np.concatenate(list(found.values())).view(np.int64), "node": nodes})
+
+    holders = documents.select("text").mapInPandas(occurrences, "key long, node long").groupBy("key").agg(
+        F.min("node").alias("node"), F.max("node").alias("last")
+    )
+    own = holders.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    possible = distinct.join(own, "node", "left").where(F.coalesce("own", F.lit(0)) * 100 <= F.col("size") * (100 - percent))
+    return documents.join(stored(possible.select("place").distinct(), "near-copies"), "place", "left_semi")
+
+
 def _rare_families(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets that share one of their rarest n-grams with another.
 
@@ -274,23 +302,28 @@ def near_copies(documents: DataFrame, words: int, percent: int, doc_id: str = "d
     links like any other but names no component.  The result is exact.
     """
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    documents = documents.withColumn("place", F.coalesce("doc_id", F.xxhash64("text")))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = shingle_sets(batch["text"].tolist(), words)
             nodes = pd.array([set_hash(s) for s in sets], "Int64")
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "node": nodes})
+            yield batch[["doc_id", "place"]].astype("Int64").assign(n_shingles=[len(s) for s in sets], node=nodes)
 
-    measured = stored(documents.mapInPandas(measure, "doc_id long, n_shingles long, node long"), "near-copies")
+    measured = stored(documents.mapInPandas(measure, "doc_id long, place long, n_shingles long, node long"), "near-copies")
     distinct = measured.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
+        F.min("doc_id").alias("first_id"), F.min("place").alias("place"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")
     )
-    families = (_block_families if percent >= BLOCKS_FROM else _rare_families)(documents, words, percent)
+    if percent >= BLOCKS_FROM:
+        families = _block_families(documents, words, percent)
+    else:
+        families = _rare_families(_possible_copies(documents, distinct, words, percent), words, percent)
     members = stored(distinct.join(families, "node"), "near-copies")
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    members = stored(members.select("component", "node", "copies", "block", "blocks", "place"), "near-copies")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -317,7 +350,7 @@ def near_copies(documents: DataFrame, words: int, percent: int, doc_id: str = "d
 
     columns = "component long, node long, copies long, block int, blocks int"
     incidence = (
-        documents.join(members.select("component", "node", "copies", "block", "blocks", F.col("first_id").alias("doc_id")), "doc_id")
+        documents.join(members, "place")
         .select("component", "node", "copies", "block", "blocks", "text")
         .mapInPandas(fetch, f"{columns}, shingles array<long>")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
