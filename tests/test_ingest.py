@@ -21,7 +21,7 @@ def test_interrupted_run_restarts_without_loss_or_repeat(spark, odd_dir):
     # An unfinished group: rows of a pending file are written but not committed.
     pending = lines.join(job.ledger().select("log_file"), "log_file", "left_anti")
     some_file = pending.select(F.min("log_file")).first()[0]
-    job.write_group(pending.filter(F.col("log_file") == some_file), job.next_attempt())
+    job.write_group(pending.filter(F.col("log_file") == some_file), job.next_row_id())
     assert rows(job.raw_table().drop("row_id")) != expected_raw
     ledger = job.run(lines, files_per_group=1)
     assert rows(job.raw_table().drop("row_id")) == expected_raw

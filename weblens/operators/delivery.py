@@ -97,8 +97,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def malformed_line_quarantine(access_lines: DataFrame) -> DataFrame:
-    """Distinct lines failing validation, with the first failed check."""
-    return classify_lines(redelivery_dedupe(access_lines)).filter(F.col("reason").isNotNull()).select("log_file", "line_no", "line", "reason")
+    """Distinct lines failing validation, with the first failed check; only those are shuffled."""
+    failed = classify_lines(access_lines).filter(F.col("reason").isNotNull())
+    return failed.select("log_file", "line_no", "line", "reason").dropDuplicates(["log_file", "line_no"])
 
 
 __all__ = [

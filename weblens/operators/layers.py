@@ -45,27 +45,16 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias(name), *df.columns)
 
 
-# Bit layout of ids unique across runs or batches: a prefix (run, batch or
-# attempt number, 20 bits), the task's partition (14 bits) and the row's
-# position within it (29 bits).
-_PREFIX_SHIFT = 43
-_PARTITION_SHIFT = 29
-_POSITION_MASK = (1 << 29) - 1
+def with_row_id_from(df: DataFrame, first: int, name: str = "row_id") -> DataFrame:
+    """Replace ``name`` with unique ids from ``first`` on, computed without a shuffle.
 
-
-def with_prefixed_row_id(df: DataFrame, prefix: int, name: str = "row_id") -> DataFrame:
-    """Replace ``name`` with an id unique across all prefixes, computed without a shuffle.
-
-    Supports up to 2^20 prefixes, 2^14 partitions per job and 2^29 rows per
-    partition.
+    A run that starts above the largest id stored before it never repeats one,
+    whatever its number of partitions.  All runs together can use 2^30
+    partitions; beyond that the addition fails instead of repeating ids.
     """
-    position = F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))
-    rid = (
-        F.shiftleft(F.lit(prefix).cast("long"), _PREFIX_SHIFT)
-        .bitwiseOR(F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT))
-        .bitwiseOR(position)
+    return df.withColumn(name, F.try_add(F.lit(first).cast("long"), F.monotonically_increasing_id())).withColumn(
+        name, F.coalesce(name, F.raise_error(F.lit("row ids are used up")).cast("long"))
     )
-    return df.withColumn(name, rid)
 
 
 def extract_fields(tokens: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions.times import day_hour, hour_start_of_day_hour
 from weblens.operators.numbering import number_by_range, number_small_table
-from weblens.schemas import ACROSS_COLUMNS, COUNTED_METHODS, PER_CLIENT_COLUMNS
+from weblens.schemas import ACROSS_COLUMNS, COUNTED_METHODS, MISSING_TEXT, PER_CLIENT_COLUMNS
 
 
 def count_methods(df: DataFrame, keys: list, methods: dict[str, str] = COUNTED_METHODS) -> DataFrame:
@@ -103,3 +103,22 @@ def hourly_bytes_per_client(curated: DataFrame) -> DataFrame:
             F.count_if(F.col("size").isNull()).alias("unknown_size"),
         )
     )
+
+
+def hourly_bytes_by_status(cleansed: DataFrame) -> DataFrame:
+    """Requests, kilobytes served and responses of unknown size per (day_hour, status class).
+
+    Classes are '1xx' to '5xx'; codes outside them and unknown ones are 'other'.
+    """
+    code = F.col("status_code")
+    status_class = F.when(code.between(100, 599), F.concat(F.floor(code / 100).cast("string"), F.lit("xx"))).otherwise(F.lit("other"))
+    hour = F.coalesce(day_hour(F.col("datetime")), F.lit(MISSING_TEXT))
+    return (
+        cleansed.select(hour.alias("day_hour"), status_class.alias("status_class"), "size")
+        .groupBy("day_hour", "status_class")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.coalesce(F.sum("size"), F.lit(0.0)).alias("kb_served"),
+            F.count_if(F.col("size").isNull()).alias("unknown_size"),
+        )
+    )

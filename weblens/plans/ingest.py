@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weblens.operators.incremental import _exists
-from weblens.operators.layers import raw_layer, with_prefixed_row_id
+from weblens.operators.layers import raw_layer, with_row_id_from
 from weblens.plans import inputs
 from weblens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from weblens.sinks.files import write_partitioned
@@ -29,7 +29,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("log_file", T.StringType()),
         T.StructField("lines", T.LongType()),
         T.StructField("raw_rows", T.LongType()),
-        T.StructField("attempt", T.LongType()),
+        T.StructField("last_row_id", T.LongType()),
     ]
 )
 
@@ -56,17 +56,17 @@ class ResumableFileIngest:
         stored = self.spark.read.schema(schema).parquet(self.raw_path)
         return stored.join(self.ledger().select("log_file"), "log_file", "left_semi").select(*RAW_COLUMNS)
 
-    def next_attempt(self) -> int:
-        """Attempt number after every committed one; ids of committed rows never repeat."""
-        last = self.ledger().agg(F.max("attempt")).first()[0]
+    def next_row_id(self) -> int:
+        """The first id above those of all committed rows."""
+        last = self.ledger().agg(F.max("last_row_id")).first()[0]
         return 0 if last is None else last + 1
 
-    def write_group(self, lines: DataFrame, attempt: int) -> None:
+    def write_group(self, lines: DataFrame, first_row_id: int) -> None:
         """Write the raw rows of a group's files, replacing any earlier attempt."""
-        raw = with_prefixed_row_id(raw_layer(access_log_tokens(lines), keep=["log_file"]), attempt)
+        raw = with_row_id_from(raw_layer(access_log_tokens(lines), keep=["log_file"]), first_row_id)
         write_partitioned(raw, self.raw_path, ["log_file"])
 
-    def commit_group(self, lines: DataFrame, attempt: int) -> None:
+    def commit_group(self, lines: DataFrame) -> None:
         """Append ledger entries for a group's files, counting what was written for them."""
         files = lines.groupBy("log_file").agg(F.count(F.lit(1)).alias("lines"))
         schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("log_file", T.StringType())])
@@ -75,10 +75,10 @@ class ResumableFileIngest:
             .parquet(self.raw_path)
             .join(files.select("log_file"), "log_file", "left_semi")
             .groupBy("log_file")
-            .agg(F.count(F.lit(1)).alias("raw_rows"))
+            .agg(F.count(F.lit(1)).alias("raw_rows"), F.max("row_id").alias("last_row_id"))
         )
         entries = files.join(written, "log_file", "left").select(
-            "log_file", "lines", F.coalesce("raw_rows", F.lit(0)).cast("long").alias("raw_rows"), F.lit(attempt).cast("long").alias("attempt")
+            "log_file", "lines", F.coalesce("raw_rows", F.lit(0)).cast("long").alias("raw_rows"), "last_row_id"
         )
         entries.coalesce(1).write.mode("append").parquet(self.ledger_path)
 
@@ -89,11 +89,10 @@ class ResumableFileIngest:
         if n_files:
             groups = max(1, -(-n_files // files_per_group))
             keyed = pending.withColumn("_group", F.pmod(F.xxhash64("log_file"), F.lit(groups)).cast("int"))
-            attempt = self.next_attempt()
             for g in range(groups if max_groups is None else min(groups, max_groups)):
                 part = keyed.filter(F.col("_group") == g).drop("_group")
-                self.write_group(part, attempt + g)
-                self.commit_group(part, attempt + g)
+                self.write_group(part, self.next_row_id())
+                self.commit_group(part)
         return self.ledger().select("log_file", "lines", "raw_rows")
 
 

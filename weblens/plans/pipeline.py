@@ -70,3 +70,8 @@ def hourly_all_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_bytes_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilobytes served per client and written hour over the delivered lines."""
     return reports.hourly_bytes_per_client(inputs.curated_rows(spark, data_dir))
+
+
+def hourly_bytes_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kilobytes served per written hour and status class over the delivered lines."""
+    return reports.hourly_bytes_by_status(inputs.cleansed_rows(spark, data_dir))

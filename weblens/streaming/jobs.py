@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weblens.functions.times import event_time
 from weblens.operators.delivery import classify_lines
-from weblens.operators.incremental import HourlyReportStore
-from weblens.operators.layers import raw_layer, with_prefixed_row_id
-from weblens.schemas import RAW_COLUMNS
+from weblens.operators.incremental import HourlyReportStore, _exists
+from weblens.operators.layers import raw_layer, with_row_id_from
+from weblens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from weblens.sources.logs import access_log_tokens, tokens_from_lines
 from weblens.streaming.sources import without_transport_copies
 from weblens.streaming.stores import SessionStore, WindowCountStore
@@ -28,9 +28,17 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=None,
     return writer.format(fmt).outputMode(mode).start(path)
 
 
-def streamed_raw_rows(lines: DataFrame, batch_id: int) -> DataFrame:
-    """Raw-layer rows of one micro-batch with ids unique across the whole stream."""
-    return with_prefixed_row_id(raw_layer(access_log_tokens(lines)), batch_id)
+def write_raw_batch(lines: DataFrame, table_path: str, batch_id: int) -> None:
+    """Store the raw rows of one micro-batch in its own folder, with ids above those of all batches before."""
+    spark, first = lines.sparkSession, 0
+    for earlier in range(batch_id - 1, -1, -1):
+        folder = f"{table_path}/batch_id={earlier}"
+        last = spark.read.schema(RAW_SCHEMA).parquet(folder).agg(F.max("row_id")).first()[0] if _exists(spark, folder) else None
+        if last is not None:
+            first = last + 1
+            break
+    rows = with_row_id_from(raw_layer(access_log_tokens(lines)), first)
+    rows.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
 
 
 def start_raw_ingest(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -41,8 +49,7 @@ def start_raw_ingest(stream: DataFrame, table_path: str, checkpoint: str, trigge
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = streamed_raw_rows(batch, batch_id)
-        rows.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        write_raw_batch(batch, table_path, batch_id)
 
     return _start(stream, checkpoint, trigger, batch_fn=write)
 
@@ -114,7 +121,7 @@ def start_quarantine(
         bad = classified.filter(F.col("reason").isNotNull()).select("log_file", "line_no", "line", "reason")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         good = classified.filter(F.col("reason").isNull()).select("log_file", "line_no", "received_at", "line")
-        streamed_raw_rows(good, batch_id).select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}")
+        write_raw_batch(good, raw_path, batch_id)
 
     return _start(without_transport_copies(stream), checkpoint, trigger, batch_fn=route)
 
