@@ -46,6 +46,22 @@ def test_pseudonyms_keep_the_format_and_stay_linked(spark, odd_documents):
     assert sorted(map(str, pseudonymize(odd_documents, "key").collect())) == sorted(map(str, odd_documents.collect()))
 
 
+def test_whole_keys_are_replaced_behind_any_marker(spark):
+    # made-up access keys
+    long = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=5000))
+    keys = ["9233A8ECF7C5B09FE5949719", "ab12-CD34_ef56.gh78+ij90/kl==", "12345678-1234-1234-1234-123456789012", long[:250], long]
+    markers = ['TOKEN = "', "Api_Key=", '{"secret": "', "password: "]
+    rows = [(f"{marker}{key}", marker, key) for marker in markers for key in keys]
+    found = pseudonymize(spark.createDataFrame(rows, "text string, marker string, key string"), "key", count="n").collect()
+    for row in found:
+        replaced = row["text"].removeprefix(row["marker"])
+        shape = [re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", x))) for x in (replaced, row["key"])]
+        assert row["n"] == 1 and shape[0] == shape[1]
+        parts = [[x[i : i + 12] for i in range(0, len(x) - 11, 12)] for x in (replaced, row["key"])]
+        assert not any(a == b for a, b in zip(*parts, strict=True))
+    assert len({(r["key"], r["text"].removeprefix(r["marker"])) for r in found}) == len(keys)
+
+
 def test_segments_are_maximal():
     assert maximal_segments([(0, 4.0), (3, 3.0), (60, 2.0)], -0.5) == [(0, 4, 6.0), (60, 61, 2.0)]
 

@@ -19,11 +19,15 @@ DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
-SECRET = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?<=(?:token|password|secret|key) ?[=:] ?[\"']?)[A-Za-z0-9]{12,200}"
-PERSONAL = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, SECRET])
+#: Whatever stands behind a marker, as a whole: it may hold parts that look like a date or a card number.
+MARKED_SECRET = r"(?<=(?i:token|password|secret|key)[\"']? ?[=:] ?[\"']?)[A-Za-z0-9_.+/=-]{11,}[A-Za-z0-9]"
+ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
+PERSONAL = "|".join([EMAIL, MARKED_SECRET, ADDRESS, DATE, SOCIAL, PHONE, CARD, ACCESS_KEY])
 #: Whatever PERSONAL finds has one of these; most texts are done after this quick look.
 HINT = "[0-9@=:]|AKIA"
 ROUNDS = 4
+#: Longer halves of a value enter the keyed numbers as a digest, so that the work grows with the length and not its square.
+LONG_HALF = 100
 #: 400 years of the calendar repeat after 146,097 = 189 * 773 days.
 FIRST_DAY, YEARS_PARTS = "1800-01-01", (189, 773)
 
@@ -58,12 +62,15 @@ def permuted_characters(value: Column, key: str) -> Column:
 
         return F.array_join(F.transform(F.array_remove(F.split(text, ""), ""), step), "")
 
+    def short(half: Column) -> Column:
+        return F.when(F.length(half) > LONG_HALF, F.sha2(half, 256)).otherwise(half)
+
     half = F.floor(F.length(value) / 2).cast("int")
     start = F.struct(F.substring(value, F.lit(1), half).alias("a"), F.substring(value, half + 1, F.length(value)).alias("b"))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)),
         start,
-        lambda s, number: F.struct(s["b"].alias("a"), moved(s["a"], s["b"], number).alias("b")),
+        lambda s, number: F.struct(s["b"].alias("a"), let(short(s["b"]), lambda other: moved(s["a"], other, number)).alias("b")),
         lambda s: F.concat(s["a"], s["b"]),
     )
 
