@@ -44,6 +44,14 @@ def test_groups_equal_brute_force(spark, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in found} == brute_force(rows, words, percent)
 
 
+def test_links_count_once_when_a_family_has_empty_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 100)
+    texts = [[f"w{family}x{i}" for i in range(150)] for family in range(12)]
+    rows = [(2 * family + copy, " ".join(words + ["end"] * copy)) for family, words in enumerate(texts) for copy in (0, 1)]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["n_links"]) for r in found} == brute_force(rows, 3, 90)
+
+
 def test_odd_rows(spark, odd_documents):
     found = near_copies(odd_documents, 3, 90).collect()
     groups = {r["doc_id"]: r["component_id"] for r in found}

@@ -131,8 +131,12 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def linked_rows(nodes: np.ndarray, blocks: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], percent: int) -> pd.DataFrame:
-    """For each set its smallest partner reachable within these rows, and its links across the pair of blocks."""
+def linked_rows(nodes: np.ndarray, blocks: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], percent: int, same_block: bool) -> pd.DataFrame:
+    """For each set its smallest partner reachable within these rows, and its links.
+
+    Links inside a block count only where the block meets itself (``same_block``).
+    With another one, which may be empty, only those from block to block do.
+    """
     sizes = np.array([len(s) for s in sets])
     common = overlaps(sets).astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
@@ -143,7 +147,7 @@ def linked_rows(nodes: np.ndarray, blocks: np.ndarray, copies: np.ndarray, sets:
         if (lower == lowest).all():
             break
         lowest = lower
-    counted = linked if (blocks == blocks[0]).all() else linked & (blocks[:, None] != blocks[None])
+    counted = linked if same_block else linked & (blocks[:, None] != blocks[None])
     return pd.DataFrame({"a": nodes, "b": lowest, "links": counted @ copies})
 
 
@@ -346,7 +350,8 @@ def near_copies(documents: DataFrame, words: int, percent: int, doc_id: str = "d
     def product(parts: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(parts).drop_duplicates("node")
         sets = [np.asarray(s).view(np.uint64) for s in rows["shingles"]]
-        return linked_rows(rows["node"].to_numpy(), rows["block"].to_numpy(), rows["copies"].to_numpy(), sets, percent)
+        same_block = bool(rows["low"].iloc[0] == rows["high"].iloc[0])
+        return linked_rows(rows["node"].to_numpy(), rows["block"].to_numpy(), rows["copies"].to_numpy(), sets, percent, same_block)
 
     columns = "component long, node long, copies long, block int, blocks int"
     incidence = (
