@@ -22,6 +22,18 @@ def test_quality_counts_equal_plain_rules(spark):
         assert (found["n_dup_lines"], found["n_repeat_words"]) == (len(lines) - len(set(lines)), len(covered))
 
 
+def test_short_texts_without_usual_words_are_rejected(spark):
+    rnd = random.Random(8)
+    usual = ["the", "of", "and", "to", "a", "in", "is", "that"]
+
+    def text(n, common):
+        return " ".join(rnd.choice(usual) if rnd.random() < common else f"w{rnd.randrange(10_000)}" for _ in range(n))
+
+    rows = [(i, text(300, 0.4), "en") for i in range(60)] + [(100 + i, text(90, 0.4), "en") for i in range(20)] + [(200 + i, text(90, 0), "en") for i in range(3)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in judged if not r["quality"]["kept"]} == {200, 201, 202}
+
+
 def test_quality_of_odd_rows(odd_documents):
     judged = judge_quality(odd_documents)
     assert judged.count() == odd_documents.count()

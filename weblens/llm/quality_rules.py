@@ -4,8 +4,9 @@ Every document gets plain counts (words, symbols, repeated lines, repeated
 five-word windows) and two histograms: character classes, and the most common
 words of its language.  The Jensen-Shannon distance of each histogram to the
 average histogram of all documents of that language tells how unlike normal
-text it is.  Histograms of short texts are noise, so each distance counts only
-from a minimum length on.
+text it is.  Histograms of short texts are noise: the character
+distance counts only from a minimum length on, and shorter texts may reach a
+larger word distance.
 
 Everything is a JVM-side column expression: one pass over the texts builds the
 references (one row per language), a second one compares; no text is shuffled.
@@ -40,11 +41,13 @@ class QualityLimits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    #: Jensen-Shannon distances (0 to 1), and the words from which on they count.
+    #: Jensen-Shannon distances (0 to 1), and the words from which on they hold.
     max_character_distance: float = 0.35
     min_words_for_characters: int = 20
     max_word_distance: float = 0.26
     min_words_for_common: int = 100
+    #: Shorter texts may reach this word distance divided by the square root of their words, as sampling noise does.
+    short_word_distance: float = 2.75
 
 
 def _repeated_words(words: Column) -> Column:
@@ -183,7 +186,7 @@ def judge_quality(
     """All documents with a struct column ``output`` of their measures and verdict.
 
     Fields: the counts of ``base_measures``, ``character_distance`` and
-    ``word_distance`` (NULL below their minimum length or without a reference),
+    ``word_distance`` (NULL for texts too short to tell or without a reference),
     ``base_failed`` and ``kept``.  A NULL, empty or wordless text fails the base
     rules.  Rows stay as they are, repeated ones too; an input column named like
     ``output`` is replaced.  An empty table gives an empty table.
@@ -200,15 +203,17 @@ def judge_quality(
     n = F.col("base.n_words")
     characters = F.when(n >= limits.min_words_for_characters, jensen_shannon_distance(F.col("own_characters"), F.col("characters")))
     common = F.when(
-        (n >= limits.min_words_for_common) & (F.col("language") != OTHER_LANGUAGE),
+        (n > 0) & (F.col("language") != OTHER_LANGUAGE),
         jensen_shannon_distance(F.col("own_words"), F.col("words")),
     )
     failed = (n < limits.min_words) | (100 * F.col("base.n_repeat_words") > limits.max_repeat_percent * n)
     judged = joined.select("document", "base", characters.alias("character_distance"), common.alias("word_distance"), failed.alias("base_failed"))
+    words = F.col("base.n_words")
+    allowed = F.when(words >= limits.min_words_for_common, limits.max_word_distance).otherwise(limits.short_word_distance / F.sqrt(words))
     kept = (
         ~F.col("base_failed")
         & (F.coalesce("character_distance", F.lit(0.0)) <= limits.max_character_distance)
-        & (F.coalesce("word_distance", F.lit(0.0)) <= limits.max_word_distance)
+        & (F.col("word_distance").isNull() | (F.col("word_distance") <= allowed))
     )
     return judged.select(
         "document.*",
