@@ -1,6 +1,9 @@
 """Storing and numbering rows of large tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -8,15 +11,30 @@ from weblens.storage import run_dir
 
 #: Rows that one task numbers.
 ROWS_PER_CELL = 50_000
+#: Makes Spark delete a query's shuffle files when it ends, not when the driver happens to collect its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside delete their shuffle files at their end."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows, written once to the session's shared folder and read back.
 
-    Cuts the lineage: losing an executor never repeats the work above.
+    Cuts the lineage: losing an executor never repeats the work above, and the
+    shuffle files behind the rows can go at once.
     """
     path = f"{run_dir(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    with shuffles_deleted(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

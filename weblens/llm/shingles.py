@@ -17,19 +17,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base`` modulo 2^64."""
     steps = np.full(count, base, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word between ASCII white space."""
     space = (data == 32) | ((data - 9).astype(np.uint8) < 5)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * _powers(_BASE, len(data)), dtype=np.uint64)])
-    back = _powers(pow(_BASE, -1, 2**64), len(data) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * powers(_BASE, len(data)), dtype=np.uint64)])
+    back = powers(pow(_BASE, -1, 2**64), len(data) + 1)
     return starts, mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -53,7 +54,7 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
 
 
 def _chunk_sets(encoded: list[bytes], words: int) -> list[np.ndarray]:
-    starts, hashes = _word_hashes(np.frombuffer(b" ".join(encoded) + b" ", np.uint8))
+    starts, hashes = word_hashes(np.frombuffer(b" ".join(encoded) + b" ", np.uint8))
     limits = np.searchsorted(starts, np.cumsum([0] + [len(e) + 1 for e in encoded]))
     total = max(0, len(hashes) - words + 1)
     grams = np.zeros(total, np.uint64)
