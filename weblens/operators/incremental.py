@@ -19,14 +19,7 @@ from weblens.operators.layers import curated_layer, convert_records, dedupe_requ
 from weblens.operators.reports import across_counts, per_client_counts
 from weblens.schemas import MISSING_TEXT, RECORD_FIELDS
 from weblens.sinks.files import write_partitioned
-from weblens.storage import shared_dir
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from weblens.storage import path_exists, shared_dir
 
 
 class PartitionedFacts:
@@ -42,7 +35,7 @@ class PartitionedFacts:
         write_partitioned(facts.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path, [self.bucket, "batch_id"])
 
     def read(self, buckets: list | None = None) -> DataFrame:
-        if not _exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).parquet(self.path)
         if buckets is not None:
@@ -128,7 +121,7 @@ class HourlyReportStore:
     def _read(self, name: str, ddl: str) -> DataFrame:
         path = f"{self.root}/{name}"
         schema = T._parse_datatype_string(ddl)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(path)
         return df.select(*[c for c in schema.fieldNames() if c != "day"])

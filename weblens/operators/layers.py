@@ -9,7 +9,7 @@ Step order changes results and is kept: records are de-duplicated after the
 raw scrubbing and before any conversion, and never again afterwards.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions.fields import (
@@ -109,6 +109,12 @@ def dedupe_requests(raw: DataFrame) -> DataFrame:
     return handoff_values(raw).distinct()
 
 
+def record_hashes() -> dict[str, Column]:
+    """Two hashes that together tell hand-off records apart, missing fields included."""
+    filled = [F.coalesce(c, F.lit("")) for c in RECORD_FIELDS]
+    return {"first_hash": F.xxhash64(*filled), "second_hash": F.xxhash64(F.lit("second"), *filled)}
+
+
 def cast_numeric_fields(df: DataFrame) -> DataFrame:
     """status_code and size as 32-bit integers; NULL unless a whole decimal number in range."""
     return df.withColumns({"status_code": parse_int32(F.col("status_code")), "size": parse_int32(F.col("size"))})

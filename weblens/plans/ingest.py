@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weblens.operators.incremental import _exists
 from weblens.operators.layers import raw_layer, with_row_id_from
 from weblens.plans import inputs
 from weblens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from weblens.sinks.files import write_partitioned
 from weblens.sources.logs import access_log_tokens
-from weblens.storage import run_dir
+from weblens.storage import path_exists, run_dir
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -44,14 +43,14 @@ class ResumableFileIngest:
         self.ledger_path = f"{self.root}/ledger"
 
     def ledger(self) -> DataFrame:
-        if not _exists(self.spark, self.ledger_path):
+        if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
     def raw_table(self) -> DataFrame:
         """Raw rows of finished files only."""
         schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("log_file", T.StringType())])
-        if not _exists(self.spark, self.raw_path):
+        if not path_exists(self.spark, self.raw_path):
             return self.spark.createDataFrame([], RAW_SCHEMA)
         stored = self.spark.read.schema(schema).parquet(self.raw_path)
         return stored.join(self.ledger().select("log_file"), "log_file", "left_semi").select(*RAW_COLUMNS)

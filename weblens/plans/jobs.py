@@ -15,7 +15,7 @@ from weblens.schemas import CLEANSED_SCHEMA
 from weblens.sinks.files import append_csv
 from weblens.sources.csv import read_csv_strings, read_csv_typed
 from weblens.sources.logs import access_log_tokens
-from weblens.storage import run_dir
+from weblens.storage import path_exists, run_dir
 
 
 @dataclass
@@ -93,19 +93,32 @@ def run_batch_job(
 # The three stage jobs, chained through CSV hand-off folders --------------------------------
 
 
+def _next_row_id(spark: SparkSession, table: str, mode: str) -> int:
+    """An id above all those that a run in this mode leaves in the table."""
+    if mode != "append" or not spark.catalog.tableExists(table):
+        return 0
+    largest = spark.table(table).agg(F.max("row_id")).first()[0]
+    return 0 if largest is None else largest + 1
+
+
+def _written_once(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows from the session's shared folder, so that the table and the hand-off carry the same ids."""
+    fresh = f"{run_dir(spark, purpose)}/rows"
+    rows.write.parquet(fresh)
+    return spark.read.parquet(fresh)
+
+
 def raw_job(
     spark: SparkSession, lines_path: str, handoff_dir: str, table: str = "raw_log_details", mode: str = "append"
 ) -> DataFrame:
     """Raw stage: tokenize landed lines, store the raw table and append it to the hand-off folder.
 
     ``lines_path`` holds Parquet files of (log_file, line_no, received_at, line).
-    This run's rows are written once to the session's shared folder; the table
-    and the hand-off both take them from there, so they carry the same row ids
-    and rows of earlier runs are never handed on again.  Returns the table.
+    Only this run's rows are handed on, and their ids lie above those of all
+    earlier runs.  Returns the table.
     """
-    fresh = f"{run_dir(spark, 'raw-job')}/rows"
-    layers.raw_layer(access_log_tokens(spark.read.parquet(lines_path))).write.parquet(fresh)
-    raw = spark.read.parquet(fresh)
+    rows = layers.raw_layer(access_log_tokens(spark.read.parquet(lines_path)))
+    raw = _written_once(spark, layers.with_row_id_from(rows, _next_row_id(spark, table, mode)), "raw-job")
     append_csv(raw, handoff_dir)
     return _store(spark, raw, table, SinkOptions(mode=mode))
 
@@ -115,22 +128,24 @@ def cleansed_job(
 ) -> DataFrame:
     """Cleansed stage: read the raw hand-off as text, cleanse, store and append to the next hand-off.
 
-    The hand-off holds the raw rows of all runs.  When appending, only records
-    that the table lacks (compared without their ids, NULLs equal) are stored and
-    handed on, so a record stays single however many runs deliver it.  Returns
-    the table.
+    The raw hand-off holds the rows of all runs.  When appending, only records that
+    no earlier run has taken on are stored and handed on, so repeated runs give
+    what one run over everything gives.  Records are compared as they were before
+    their conversion, by the hashes kept in ``_known_records`` inside the hand-off
+    folder, which readers of the folder skip.  Returns the table.
     """
-    cleansed = layers.cleansed_layer(read_csv_strings(spark, raw_handoff_dir))
-    if mode == "append" and spark.catalog.tableExists(table):
-        values = [c for c in cleansed.columns if c != "row_id"]
-        known = spark.table(table).select(F.xxhash64(*values).alias("_a"), F.hash(*values).alias("_b")).distinct()
-        marked = cleansed.withColumns({"_a": F.xxhash64(*values), "_b": F.hash(*values)})
-        cleansed = marked.join(known, ["_a", "_b"], "left_anti").drop("_a", "_b")
-    fresh = f"{run_dir(spark, 'cleansed-job')}/rows"
-    cleansed.write.parquet(fresh)
-    new = spark.read.parquet(fresh)
-    append_csv(new, handoff_dir)
-    return _store(spark, new, table, SinkOptions(mode=mode))
+    known_path = f"{handoff_dir}/_known_records"
+    records = layers.dedupe_requests(read_csv_strings(spark, raw_handoff_dir)).withColumns(layers.record_hashes())
+    hashes = ["first_hash", "second_hash"]
+    if mode == "append" and path_exists(spark, known_path):
+        records = records.join(spark.read.parquet(known_path), hashes, "left_anti")
+    new = _written_once(spark, records, "cleansed-job")
+    cleansed = layers.with_row_id_from(layers.convert_records(new), _next_row_id(spark, table, mode))
+    cleansed = _written_once(spark, cleansed, "cleansed-job")
+    append_csv(cleansed, handoff_dir)
+    stored = _store(spark, cleansed, table, SinkOptions(mode=mode))
+    new.select(*hashes).write.mode("append").parquet(known_path)
+    return stored
 
 
 def curated_job(

@@ -38,3 +38,9 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 def run_suffix() -> str:
     """A short unique suffix for catalog objects created by one run."""
     return uuid.uuid4().hex[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reaches."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

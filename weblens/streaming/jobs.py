@@ -11,13 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weblens.functions.times import event_time
 from weblens.operators.delivery import classify_lines
-from weblens.operators.incremental import HourlyReportStore, _exists
+from weblens.operators.incremental import HourlyReportStore
 from weblens.operators.layers import raw_layer, with_row_id_from
 from weblens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from weblens.sources.logs import access_log_tokens, tokens_from_lines
+from weblens.storage import path_exists
 from weblens.streaming.sources import without_transport_copies
 from weblens.streaming.stores import SessionStore, WindowCountStore
 
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn=None, sink=None) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
@@ -33,7 +35,7 @@ def write_raw_batch(lines: DataFrame, table_path: str, batch_id: int) -> None:
     spark, first = lines.sparkSession, 0
     for earlier in range(batch_id - 1, -1, -1):
         folder = f"{table_path}/batch_id={earlier}"
-        last = spark.read.schema(RAW_SCHEMA).parquet(folder).agg(F.max("row_id")).first()[0] if _exists(spark, folder) else None
+        last = spark.read.schema(RAW_SCHEMA).parquet(folder).agg(F.max("row_id")).first()[0] if path_exists(spark, folder) else None
         if last is not None:
             first = last + 1
             break

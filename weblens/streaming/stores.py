@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weblens.functions.clock import utc_date, utc_truncate
-from weblens.operators.incremental import PartitionedFacts, _exists, touched_buckets
+from weblens.operators.incremental import PartitionedFacts, touched_buckets
 from weblens.operators.sessions import DEFAULT_GAP_SECONDS, client_sessions
 from weblens.sinks.files import write_partitioned
-from weblens.storage import shared_dir
+from weblens.storage import path_exists, shared_dir
 
 _LINE_FACTS = T.StructType(
     [
@@ -79,7 +79,7 @@ class WindowCountStore:
             ]
         )
         path = f"{self.root}/windows"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).drop("day")
 
