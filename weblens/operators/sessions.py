@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weblens.functions.clock import utc_date
 
 DEFAULT_GAP_SECONDS = 30 * 60
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 300
 
 
 def local_sessions(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblens.operators import delivery, sessions, traffic
+from weblens.operators import delivery, sessions, traffic, visits
 from weblens.operators import lines as line_ops
 from weblens.operators.lines import DEFAULT_SITE_HOST
 from weblens.plans import inputs
@@ -122,6 +122,26 @@ def checkout_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.checkout_funnel_daily(inputs.timed_lines(spark, data_dir, ["ip", "path"]))
 
 
+def also_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often viewed in the same visits, for every product."""
+    return visits.also_viewed_products(inputs.timed_lines(spark, data_dir, ["ip", "path"]))
+
+
+def client_path_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-page paths within visits: visits that hold them and how often they occur."""
+    return visits.client_path_sequences(inputs.timed_lines(spark, data_dir, ["ip", "path"]))
+
+
+def visit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, clients and checkouts per referring host and landing page."""
+    return visits.visit_sources(inputs.timed_lines(spark, data_dir, ["ip", "path", "referrer"]))
+
+
+def weekly_client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the clients first seen in a week that come back in each later one."""
+    return visits.weekly_client_retention(inputs.timed_lines(spark, data_dir, ["ip"]))
+
+
 # Over cleansed rows of the delivered lines -----------------------------------------
 
 

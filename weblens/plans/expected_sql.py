@@ -267,11 +267,11 @@ FROM timed_any GROUP BY 1"""
 
 _SESSIONS = f"""{_TIMED},
 gaps AS (
-  SELECT ip, event_time, path,
+  SELECT ip, event_time, log_file, line_no, path, referrer,
          CASE WHEN lag(event_time) OVER w IS NULL OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
   FROM timed WINDOW w AS (PARTITION BY ip ORDER BY event_time)
 ),
-numbered AS (SELECT *, sum(s) OVER (PARTITION BY ip ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM gaps),
+numbered AS (SELECT *, sum(s) OVER (PARTITION BY ip ORDER BY event_time) AS sid FROM gaps),
 sessions AS (
   SELECT ip, sid, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests
   FROM numbered GROUP BY ip, sid
@@ -305,6 +305,47 @@ SELECT CAST(se.session_start AS DATE) AS day, count(*) AS sessions, count(st.v)
 FROM sessions se JOIN steps st USING (ip, sid) LEFT JOIN carts ca USING (ip, sid) LEFT JOIN outs o USING (ip, sid)
 GROUP BY 1"""
 
+ALSO_VIEWED_PRODUCTS_SQL = f"""{_SESSIONS},
+views AS (
+  SELECT DISTINCT ip, sid, split_part(path, '/', 3) AS product FROM numbered
+  WHERE starts_with(path, '/product/') AND split_part(path, '/', 3) <> ''
+),
+pairs AS (
+  SELECT a.product, b.product AS other_product, count(*) AS visits_together
+  FROM views a JOIN views b USING (ip, sid) WHERE a.product <> b.product GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product ORDER BY visits_together DESC, other_product COLLATE "C") AS INTEGER) AS rank FROM pairs
+)
+SELECT product, rank, other_product, visits_together FROM ranked WHERE rank <= 10"""
+
+_IN_ORDER = 'PARTITION BY ip, sid ORDER BY event_time, log_file COLLATE "C", line_no'
+
+CLIENT_PATH_SEQUENCES_SQL = f"""{_SESSIONS},
+followed AS (
+  SELECT ip, sid, path AS first_path, lead(path, 1) OVER w AS second_path, lead(path, 2) OVER w AS third_path
+  FROM numbered WHERE path IS NOT NULL WINDOW w AS ({_IN_ORDER})
+)
+SELECT first_path, second_path, third_path, count(DISTINCT (ip, sid)) AS sessions, count(*) AS occurrences
+FROM followed WHERE third_path IS NOT NULL GROUP BY 1, 2, 3"""
+
+VISIT_SOURCES_SQL = f"""{_SESSIONS},
+entries AS (
+  SELECT ip, {_HOST} AS source_host, path AS landing_path, row_number() OVER ({_IN_ORDER}) AS place,
+         count(*) FILTER (WHERE starts_with(path, '/checkout')) OVER (PARTITION BY ip, sid) > 0 AS paid
+  FROM numbered
+)
+SELECT source_host, landing_path, count(*) AS visits, count(DISTINCT ip) AS clients, count(*) FILTER (WHERE paid) AS checkouts
+FROM entries WHERE place = 1 GROUP BY 1, 2"""
+
+WEEKLY_CLIENT_RETENTION_SQL = f"""{_TIMED},
+weeks AS (SELECT DISTINCT ip, CAST(date_trunc('week', event_time) AS DATE) AS week FROM timed),
+cohorts AS (SELECT ip, min(week) AS cohort_week FROM weeks GROUP BY ip),
+sizes AS (SELECT cohort_week, count(*) AS cohort_clients FROM cohorts GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, cohort_clients, count(*) AS active_clients,
+       count(*) / cohort_clients AS retention
+FROM weeks JOIN cohorts USING (ip) JOIN sizes USING (cohort_week) GROUP BY 1, 2, 3"""
+
 # Cleansed rows of the delivered lines -------------------------------------------------------------
 
 _CLEANSED = f"{_LINE_LAYERS},\n{DATED_CTE}"
@@ -493,6 +534,10 @@ BY_QUERY = {
     "client_sessions": CLIENT_SESSIONS_SQL,
     "session_length_histogram": SESSION_LENGTH_HISTOGRAM_SQL,
     "checkout_funnel_daily": CHECKOUT_FUNNEL_DAILY_SQL,
+    "also_viewed_products": ALSO_VIEWED_PRODUCTS_SQL,
+    "client_path_sequences": CLIENT_PATH_SEQUENCES_SQL,
+    "visit_sources": VISIT_SOURCES_SQL,
+    "weekly_client_retention": WEEKLY_CLIENT_RETENTION_SQL,
     "daily_traffic_summary": DAILY_TRAFFIC_SUMMARY_SQL,
     "status_code_daily": STATUS_CODE_DAILY_SQL,
     "hourly_error_rate": HOURLY_ERROR_RATE_SQL,
