@@ -114,7 +114,11 @@ def train_bot_classifier(features: DataFrame, labels: DataFrame, seed: int = 7)
     labeled = labeled.withColumn("_holdout", holdout_flag(F.col("ip"), seed))
     train = labeled.filter(~F.col("_holdout"))
     test = labeled.filter(F.col("_holdout"))
-    bot_rate = train.agg(F.avg("y")).first()[0] or 0.5
+    bot_rate = train.agg(F.avg("y")).first()[0]
+    if bot_rate is None:
+        raise ValueError("no labelled client was seen, so there is nothing to learn from")
+    if bot_rate in (0.0, 1.0):  # one class only: nothing to balance
+        bot_rate = 0.5
     train = train.withColumn("w", F.when(F.col("y") == 1, 0.5 / bot_rate).otherwise(0.5 / (1 - bot_rate)))
     pipeline = Pipeline(
         stages=[
@@ -174,11 +178,13 @@ def kmeans(points: DataFrame, columns: list[str], k: int = 8, seed: int = 11, ma
     Spark ML's k-means|| gives the starting centres; Lloyd steps then repeat
     until no point moves.  Each step is one grouped average (k rows reach the
     driver) and one projection of the points, so lineage does not grow.  An
-    emptied cluster is reseeded with the point farthest from its centre.
+    emptied cluster is reseeded with the point farthest from its centre.  No points give no centres.
     """
     vectors = VectorAssembler(inputCols=columns, outputCol="_v").transform(points)
     n_distinct = points.select(*columns).distinct().limit(k).count()
     k = min(k, n_distinct)
+    if k == 0:
+        return points.withColumn("cluster", F.lit(0)), []
     model = KMeans(featuresCol="_v", k=k, seed=seed, maxIter=max_iter, tol=0.0).fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_iter):
@@ -207,7 +213,8 @@ def anomaly_scores(features: DataFrame, columns: list[str] = CLASSIFIER_FEATURES
     ``top_feature`` names the one deviating most.
     """
     med = features.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in columns]).first()
-    dev = features.select(*[F.abs(F.col(c) - F.lit(float(med[c]))).alias(c) for c in columns])
+    med = {c: float(med[c] or 0.0) for c in columns}  # no clients, no median
+    dev = features.select(*[F.abs(F.col(c) - F.lit(med[c])).alias(c) for c in columns])
     mad = dev.agg(
         *[F.percentile_approx(c, 0.5, 10000).alias(c) for c in columns],
         *[F.sqrt(F.avg(F.col(c) * F.col(c))).alias(f"rms_{c}") for c in columns],
@@ -218,7 +225,7 @@ def anomaly_scores(features: DataFrame, columns: list[str] = CLASSIFIER_FEATURES
         if scale == 0.0:
             # Over half the clients share the median; scale by the spread around it instead.
             scale = float(mad[f"rms_{c}"] or 0.0)
-        zs.append(((F.col(c) - float(med[c])) / scale if scale > 0 else F.lit(0.0)).alias(c))
+        zs.append(((F.col(c) - med[c]) / scale if scale > 0 else F.lit(0.0)).alias(c))
     z = features.select("ip", *zs)
     score = F.sqrt(sum((F.col(c) * F.col(c) for c in columns), F.lit(0.0)) / len(columns))
     # Largest |z|; on ties the feature listed first wins.

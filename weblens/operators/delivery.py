@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions.times import event_time
 from weblens.functions.tokens import line_tokens, strip_trailing_cr
+from weblens.schemas import TOKEN_FIELDS
 
 LINE_KEY = ["log_file", "line_no"]
 
@@ -86,28 +87,32 @@ def quarantine_reason(line: Column, tokens: Column, unclosed: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Lines with the reason they fail validation (NULL for well-formed lines).
+    """Lines with their ten tokens and the reason they fail validation (NULL for well-formed lines).
 
-    The token arrays are built once per line in their own projection.
+    Tokens and reason leave through a generator (inline of a one-element array), so
+    that a filter on the reason can't be pushed below it, where it would repeat the
+    tokenizer for every check.
     """
     text = strip_trailing_cr(F.col("line"))
-    staged = lines.withColumns({"_tokens": line_tokens(text), "_unclosed": quote_never_closed(text)})
-    reason = quarantine_reason(F.col("line"), F.col("_tokens"), F.col("_unclosed"))
-    return staged.withColumn("reason", reason).drop("_tokens", "_unclosed")
+    tokens = F.col("_tokens")
+    fields = [F.get(tokens, i).alias(name) for i, name in enumerate(TOKEN_FIELDS)]
+    reason = quarantine_reason(F.col("line"), tokens, F.col("_unclosed")).alias("reason")
+    staged = lines.select("*", line_tokens(text).alias("_tokens"), quote_never_closed(text).alias("_unclosed"))
+    return staged.select(*lines.columns, F.inline(F.array(F.struct(*fields, reason))))
 
 
-def malformed_line_quarantine(access_lines: DataFrame) -> DataFrame:
+def quarantined(classified: DataFrame) -> DataFrame:
     """Distinct lines failing validation, with the first failed check; only those are shuffled."""
-    failed = classify_lines(access_lines).filter(F.col("reason").isNotNull())
+    failed = classified.filter(F.col("reason").isNotNull())
     return failed.select("log_file", "line_no", "line", "reason").dropDuplicates(["log_file", "line_no"])
 
 
 __all__ = [
     "classify_lines",
-    "malformed_line_quarantine",
     "manifest_reconciliation",
     "per_file_ingest_stats",
     "quarantine_reason",
+    "quarantined",
     "quote_never_closed",
     "redelivery_dedupe",
 ]

@@ -16,7 +16,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
     iteration needs no global sum, so ``steps_per_check`` iterations (a join
     and a grouped sum each) run as one plan; the ranks are then checkpointed
     and the change of the normalized ranks is measured.  Stops when it is
-    below ``tol`` in sum.
+    below ``tol`` in sum.  Without edges there are no ranks.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -24,6 +24,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_i
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share")).checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("path")).union(edges.select(F.col("dst").alias("path"))).distinct().checkpoint(eager=True)
     n = nodes.count()
+    if n == 0:
+        return nodes.select("path", F.lit(0.0).alias("rank"))
     teleport = F.lit((1 - damping) / n)
 
     def step(y: DataFrame) -> DataFrame:

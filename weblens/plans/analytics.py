@@ -284,4 +284,4 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines failing Combined Log Format validation, with the first failed check."""
-    return delivery.malformed_line_quarantine(inputs.access_lines(spark, data_dir))
+    return delivery.quarantined(delivery.classify_lines(inputs.access_lines(spark, data_dir)))

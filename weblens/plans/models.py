@@ -32,7 +32,9 @@ def train_and_score(spark: SparkSession, data_dir: str, seed: int = 7, model_dir
 
 
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bot probability and label for every client seen with a valid time."""
+    """Bot probability and label for every client seen with a valid time; none when no client was."""
+    if inputs.timed_lines(spark, data_dir, ["ip"]).isEmpty():
+        return spark.createDataFrame([], "ip string, bot_probability double, label string")
     return train_and_score(spark, data_dir)[0]
 
 

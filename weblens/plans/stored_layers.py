@@ -13,7 +13,6 @@ from weblens.plans import inputs, pipeline
 from weblens.plans.jobs import TableNames
 from weblens.sinks.files import append_csv
 from weblens.sinks.tables import save_table
-from weblens.sources.logs import access_log_tokens
 from weblens.storage import run_dir, run_suffix
 
 
@@ -69,9 +68,15 @@ def handoff_hourly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed lines go to a quarantine table, well-formed ones to the raw layer; returns the former."""
+    """Malformed lines go to a quarantine table, well-formed ones to the raw layer; returns the former.
+
+    Lines are tokenized once and stored with their verdict; both tables are made
+    from there.  The text of a line is kept only where it failed.
+    """
     database = NewDatabase(spark, "quarantine")
-    lines = inputs.access_lines(spark, data_dir)
-    good = delivery.classify_lines(lines).where(F.col("reason").isNull()).select(*lines.columns)
-    database.store(layers.raw_layer(access_log_tokens(good)), TableNames.raw)
-    return database.store(delivery.malformed_line_quarantine(lines), "quarantined_lines")
+    classified = delivery.classify_lines(inputs.access_lines(spark, data_dir).drop("received_at"))
+    path = f"{database.folder}/classified"
+    classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).write.parquet(path)
+    classified = spark.read.parquet(path)
+    database.store(layers.raw_layer(classified.where(F.col("reason").isNull())), TableNames.raw)
+    return database.store(delivery.quarantined(classified), "quarantined_lines")

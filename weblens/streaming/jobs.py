@@ -119,7 +119,7 @@ def start_quarantine(
     """Route malformed lines to the quarantine table and well-formed ones to the raw table."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).checkpoint(eager=True)
+        classified = classify_lines(batch).select(*batch.columns, "reason").checkpoint(eager=True)
         bad = classified.filter(F.col("reason").isNotNull()).select("log_file", "line_no", "line", "reason")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         good = classified.filter(F.col("reason").isNull()).select("log_file", "line_no", "received_at", "line")
