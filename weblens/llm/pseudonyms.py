@@ -20,7 +20,13 @@ SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 #: Whatever stands behind a marker, as a whole: it may hold parts that look like a date or a card number.
-MARKED_SECRET = r"(?<=(?i:token|password|secret|key)[\"']? ?[=:] ?[\"']?)[A-Za-z0-9_.+/=-]{11,}[A-Za-z0-9]"
+#: A marker is a word or the last part of a name such as apiKey or API_KEY.  An ordinary word behind it is no secret: that takes a
+#: digit, or a small letter before a capital.
+MARKER = r"(?:(?<![A-Za-z])(?i:token|password|secret|key)|(?<=[a-z])(?:Token|Password|Secret|Key))"
+MARKED_SECRET = (
+    rf"(?<={MARKER}[\"']? ?[=:] ?[\"']?)(?=[A-Za-z_.+/=-]*(?:[0-9]|[a-z][A-Z]))"
+    r"[A-Za-z0-9_.+/=-]{11,}[A-Za-z0-9]"
+)
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
 PERSONAL = "|".join([EMAIL, MARKED_SECRET, ADDRESS, DATE, SOCIAL, PHONE, CARD, ACCESS_KEY])
 #: Whatever PERSONAL finds has one of these; most texts are done after this quick look.
