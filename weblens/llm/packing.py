@@ -8,7 +8,7 @@ filled up to a token budget, padding included.
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblens.llm.expressions import table
@@ -62,7 +62,7 @@ def pack(rows: DataFrame, length: str, order: list[str], budget: int, buckets: i
     bars = rows.select(size.alias("n")).groupBy(bar_of(F.col("n")).alias("bar")).agg(F.max("n").alias("top"), F.count("*").alias("rows")).collect()
     bars = sorted(bars, key=lambda b: b["top"])
     bounds = bucket_bounds(np.array([b["top"] for b in bars], float), np.array([b["rows"] for b in bars]), buckets)
-    kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("bucket", "padded_length", "batch", "position")]
+    kept = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("bucket", "padded_length", "batch", "position")]
     bucket = reduce(lambda a, b: a + (size > b).cast("int"), bounds[:-1], F.lit(0))
     numbered = number_within(rows.select(*kept, bucket.alias("bucket")), "bucket", order, "position")
     padded = F.get(F.array(*map(F.lit, bounds or [0])), F.col("bucket")).cast("long")
@@ -72,12 +72,33 @@ def pack(rows: DataFrame, length: str, order: list[str], budget: int, buckets: i
     )
 
 
+def _bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_tokens")
+
+
 def pack_documents(documents: DataFrame, budget: int = 1 << 20, buckets: int = 16) -> DataFrame:
     """Batches of documents for a byte-level model, whose tokens are the bytes of the text."""
-    sized = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_tokens"), F.xxhash64("text").alias("text_hash"))
+    sized = documents.select("doc_id", _bytes(), F.xxhash64("text").alias("text_hash"))
     return pack(stored(sized, "packing"), "n_tokens", ["text_hash", "doc_id"], budget, buckets).drop("text_hash")
 
 
+def pack_whole_documents(documents: DataFrame, budget: int = 1 << 20, buckets: int = 16) -> DataFrame:
+    """Documents with all their columns, and the batch and place of each beside them.
+
+    Only lengths and hashes go through the packing; the texts join their places at
+    its end.  Rows equal in id and text are interchangeable and share out their
+    places.  Columns named ``n_tokens`` or like a column of ``pack`` are replaced.
+    """
+    added = ["n_tokens", "bucket", "padded_length", "batch", "position"]
+    kept = [c for c in documents.columns if c.lower() not in added]
+    key = ["__id", "__text", "__copy"]
+    alike = Window.partitionBy(*key[:2]).orderBy(F.lit(0))
+    marked = documents.select(*[F.col(f"`{c}`") for c in kept], _bytes().alias("__bytes"), F.xxhash64(F.col("doc_id"), F.lit("id")).alias("__id"), F.xxhash64("text").alias("__text"))
+    numbered = stored(marked.withColumn("__copy", F.row_number().over(alike)), "packing")
+    places = pack(numbered.select(*key, F.col("__bytes").alias("n_tokens")), "n_tokens", ["__text", "__id", "__copy"], budget, buckets)
+    return numbered.join(places, key).select(*[F.col(f"`{c}`") for c in kept], *added)
+
+
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length bucket, batch and place of every document."""
     return pack_documents(table(spark, data_dir, "documents"))
