@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weblens.llm.expressions import table
 from weblens.llm.jaccard_join import near_copies
-from weblens.llm.packing import pack_documents
+from weblens.llm.packing import pack_whole_documents
 from weblens.llm.pseudonyms import pseudonymize
 from weblens.llm.quality_rules import keep_good_documents
 from weblens.llm.rows import stored
@@ -24,7 +24,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are more likely toxic than not, as learned from the labels."""
     model = fit_toxicity(docs, table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model, output="toxicity_verdict").where("toxicity_verdict.score < 0.5").drop("toxicity_verdict")
+    return score_toxicity(docs, model, output="__toxicity").where("__toxicity.score < 0.5").drop("__toxicity")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     without an id can't be told apart and stay.
     """
     first = near_copies(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"])
     return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
@@ -44,8 +44,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deals the documents into batches of similar length."""
-    return pack_documents(docs)
+    """Deals the documents into batches of similar length; texts and all other columns stay."""
+    return pack_whole_documents(docs)
 
 
 STAGES = [
