@@ -355,7 +355,7 @@ def near_copies(documents: DataFrame, words: int, percent: int, doc_id: str = "d
 
     columns = "component long, node long, copies long, block int, blocks int"
     incidence = (
-        documents.join(members, "place")
+        documents.join(members.hint("merge"), "place")  # the same way at every size
         .select("component", "node", "copies", "block", "blocks", "text")
         .mapInPandas(fetch, f"{columns}, shingles array<long>")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
