@@ -89,3 +89,13 @@ def test_toxic_documents_are_found_in_held_out_text(spark, odd_documents):
     assert sum((r["toxicity"]["score"] >= 0.5) == bool(r["toxic"]) for r in scored) >= 990
     assert all(0 <= r["toxicity"]["score"] < 0.5 for r in score_toxicity(odd_documents, model).collect())
     assert score_toxicity(odd_documents.limit(0), model).count() == 0
+
+
+def test_ordinary_words_behind_a_marker_stay(spark):
+    """Sentences and keys made up for this test."""
+    kept = ["The monkey: extraordinary creature", "Turkey: misunderstanding", "the key: internationalization"]
+    hidden = ["api_key = abcDEF123456789x", "TOKEN = ABCDEFGH12345678", "apiKey: sk-AbCdEfGhIjKlMnOp"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(kept + hidden)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in pseudonymize(rows, key="test").collect()}
+    assert [found[i] for i in range(3)] == kept
+    assert all(found[3 + i] != t and found[3 + i].split()[0] == t.split()[0] for i, t in enumerate(hidden))

@@ -234,4 +234,5 @@ def keep_good_documents(documents: DataFrame, text: str = "text", lang: str = "l
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts, distances and verdict of every document."""
     judged = judge_quality(table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
-    return judged.select("doc_id", "quality.*")
+    fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"]
+    return judged.select("doc_id", *[f"quality.{name}" for name in fields])
