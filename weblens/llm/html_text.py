@@ -155,12 +155,13 @@ def node_features(tree: PageTree, blocks: list[tuple[int, str]]) -> np.ndarray:
     for node, text in blocks:
         own[node, :3] += (len(text), 1, text.count(".") + text.count(","))
     whole, inside = own.tolist(), [1] * n
-    depth, above, children = [0] * n, [0] * n, [[] for _ in range(n)]
+    depth, above, place, children = [0] * n, [0] * n, [0] * n, [0] * n
     for k in range(1, n):
         parent = tree.parents[k]
         depth[k] = depth[parent] + 1
         above[k] = above[parent] | tree.names[parent] | 1 << (12 + tree.groups[parent])
-        children[parent].append(k)
+        place[k] = children[parent]
+        children[parent] += 1
     for k in range(n - 1, 0, -1):
         parent = tree.parents[k]
         inside[parent] += inside[k]
@@ -169,12 +170,11 @@ def node_features(tree: PageTree, blocks: list[tuple[int, str]]) -> np.ndarray:
     rows = np.zeros((n, 11 + len(TAG_GROUPS) * 2 + len(NAME_GROUPS) * 2), np.float32)
     for k in range(n):
         chars, texts, marks, linked, inputs = whole[k]
-        siblings = children[tree.parents[k]] if k else [0]
-        place = siblings.index(k) if len(siblings) < 50 else 0
+        siblings = children[tree.parents[k]] if k else 1
         around = whole[tree.parents[k]][0] if k else chars
         rows[k, :11] = (
             chars, chars / total, chars / max(1, texts), marks / max(1, chars), linked / max(1, chars), inputs,
-            depth[k], inside[k], len(siblings), place / len(siblings), chars / max(1, around),
+            depth[k], inside[k], siblings, place[k] / siblings, chars / max(1, around),
         )
     bits = np.arange(len(NAME_GROUPS))
     names, ups = np.array(tree.names), np.array(above)
