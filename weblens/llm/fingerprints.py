@@ -24,8 +24,10 @@ WINDOW = 16
 #: Entropies are told apart in so many steps between none and the highest.
 LEVELS = 512
 FILTER_BITS, FILTER_FEATURES, BITS_PER_FEATURE = 2048, 160, 5
-#: Rows that are compared within one task.
-ROWS_PER_RANGE = 4_000
+#: Neighbouring windows among which the rarest one is selected.
+REACH = 64
+#: Ranges of doc_id for each shuffle partition, so that partitions come out even.
+RANGES_PER_PARTITION = 4
 
 _COUNTS = np.arange(WINDOW + 1)
 #: What one more equal byte adds to the sum of c * log2(c), in fixed point so that sums are exact.
@@ -62,17 +64,22 @@ def window_levels(data: np.ndarray) -> np.ndarray:
 
 
 def selected_windows(levels: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Positions of windows that are the rarest (leftmost on ties) of at least a quarter of their surroundings."""
-    n = len(levels)
-    reach = 64 if n >= 1024 else 16 if n >= 128 else 4
-    keys = (ranks[levels].astype(np.int64) << 40) | np.arange(n)
+    """Positions of windows that are the rarest (leftmost on ties) of at least a quarter of their surroundings.
+
+    Surroundings are all stretches of ``REACH`` places that meet the text; they may
+    begin before it and end after it, so texts of every length follow the same rule.
+    """
+    if not len(levels):
+        return np.zeros(0, np.int64)
+    outside = np.full(REACH - 1, np.iinfo(np.int64).max)
+    keys = np.concatenate([outside, (ranks[levels].astype(np.int64) << 40) | np.arange(len(levels)), outside])
     span = 1
-    while span < min(reach, n):
-        step = min(span, reach - span, n - span)
-        keys = np.minimum(keys[: len(keys) - step], keys[step:])
+    while span < REACH:
+        step = min(span, REACH - span)
+        keys = np.minimum(keys[:-step], keys[step:])
         span += step
     places, counts = np.unique(keys & ((1 << 40) - 1), return_counts=True)
-    return places[counts >= min(reach // 4, len(keys))]
+    return places[counts >= REACH // 4]
 
 
 def fingerprint(text: str, ranks: np.ndarray) -> np.ndarray:
@@ -135,13 +142,12 @@ def with_next_rows(documents: DataFrame) -> DataFrame:
     """Documents dealt into ranges of doc_id, each followed by the first row of the range after it.
 
     Adds ``range`` and ``guest`` (true for the copy that only ends a range).  The
-    last range is followed by the first one.  Only one shuffle moves the texts;
-    the range bounds are one number per few thousand rows.
+    last range is followed by the first one.  Only one shuffle moves the texts.  The
+    number of ranges follows from ``spark.sql.shuffle.partitions``, not from the rows.
     """
     key = F.coalesce("doc_id", F.lit(-(2**63)))
-    rows = documents.count()
-    count = max(1, rows // ROWS_PER_RANGE)
-    inner = documents.approxQuantile("doc_id", [i / count for i in range(1, count)], 1 / (4 * count)) if count > 1 else []
+    count = RANGES_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inner = documents.approxQuantile("doc_id", [i / count for i in range(1, count)], 1 / (4 * count))
     bounds = documents.sparkSession.sparkContext.broadcast(np.unique(np.array(inner, np.int64)))
 
     @F.pandas_udf("int")
