@@ -5,7 +5,7 @@ making a tenth of all requests) into a single task.  Instead lines are cut
 into fixed time buckets per client.  Sessions are found inside each
 (client, bucket) with a window whose partition is bounded by the bucket
 length, and sessions touching bucket edges are chained across buckets with a
-second window over one summary row per non-empty (client, bucket).  Final
+second window over one summary row per local session.  Final
 sessions are then aggregated, partially, per chain anchor.  The result equals
 sessionizing each client's whole timeline at once.
 """
@@ -52,33 +52,21 @@ def local_summary(local: DataFrame) -> DataFrame:
 
 
 def session_anchors(per_local: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Map every local session (ip, bucket, local) to the anchor of its global session.
+    """Every local session (ip, bucket, local) with the anchor of its global session.
 
-    ``per_local`` is ``local_summary`` of the lines.  The anchor is the
-    (bucket, local) where the global session starts.
+    ``per_local`` has one row per local session with its first and last time, as
+    ``local_summary`` gives them.  The anchor is the (bucket, local) where the
+    global session starts.  Local sessions are apart in time, so a pause before
+    one of them is all that starts a new session; nothing is joined.
     """
-    summary = per_local.groupBy("ip", "bucket").agg(
-        F.max("local").alias("n"),
-        F.min(F.when(F.col("local") == 1, F.col("_first"))).alias("first_start"),
-        F.max("_last").alias("last_end"),
+    order = Window.partitionBy("ip").orderBy("bucket", "local")
+    starts = F.coalesce((F.col("_first") - F.lag("_last").over(order)) > gap_seconds * 1_000_000, F.lit(True))
+    latest_start = F.last(F.when(F.col("_starts"), F.struct("bucket", "local")), ignorenulls=True)
+    anchored = per_local.withColumn("_starts", starts).withColumn(
+        "_anchor", latest_start.over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    w = Window.partitionBy("ip").orderBy("bucket")
-    gap = gap_seconds * 1_000_000
-    cont = F.coalesce((F.col("first_start") - F.lag("last_end").over(w)) <= gap, F.lit(False))
-    summary = summary.withColumn("cont", cont)
-    # The last session of a bucket starts a new chain unless it is the bucket's
-    # only session and continues the previous bucket's last session.
-    fresh_last = (F.col("n") > 1) | ~F.col("cont")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    summary = summary.withColumn("_lb", F.last(F.when(fresh_last, F.col("bucket")), ignorenulls=True).over(running))
-    summary = summary.withColumn("_ll", F.last(F.when(fresh_last, F.col("n")), ignorenulls=True).over(running))
-    summary = summary.withColumn("_plb", F.lag("_lb").over(w)).withColumn("_pll", F.lag("_ll").over(w))
-    joined = per_local.join(summary.select("ip", "bucket", "cont", "_plb", "_pll"), ["ip", "bucket"])
-    first_continues = (F.col("local") == 1) & F.col("cont")
-    return joined.select(
-        *per_local.columns,
-        F.when(first_continues, F.col("_plb")).otherwise(F.col("bucket")).alias("anchor_bucket"),
-        F.when(first_continues, F.col("_pll")).otherwise(F.col("local")).alias("anchor_local"),
+    return anchored.select(
+        *per_local.columns, F.col("_anchor.bucket").alias("anchor_bucket"), F.col("_anchor.local").alias("anchor_local")
     )
 
 
