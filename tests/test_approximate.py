@@ -91,3 +91,35 @@ def test_distinct_estimate_exact_small_and_close_large(spark):
     assert got[0] == (20000, exact[0])
     for g in (1, 2):
         assert abs(got[g][1] - exact[g]) <= 0.05 * exact[g]
+
+
+def test_frequent_clients_stay_within_bounds_when_the_sketch_is_full(spark):
+    from weblens.operators.traffic import frequent_clients
+
+    # Made-up addresses: ten busy clients of different size among 100,000 rare ones.
+    lines = spark.range(200_000).select(F.when(F.col("id") % 2 == 0, F.concat(F.lit("rare-"), "id")).otherwise(F.concat(F.lit("busy-"), F.floor(F.sqrt(F.col("id") % 100)))).alias("ip"))
+    counts = {r.ip: r["count"] for r in lines.groupBy("ip").count().where("count > 1000").collect()}
+    got = {r.ip: r.requests_estimate for r in frequent_clients(lines.repartition(8), 0.01).collect()}
+    assert {ip for ip, n in counts.items() if n >= 2000} <= set(got) <= {ip for ip, n in counts.items() if n >= 1800}
+    assert all(0 <= estimate - counts[ip] <= 200 for ip, estimate in got.items())
+
+
+def test_daily_median_of_many_sizes(spark):
+    from statistics import median
+
+    from weblens.operators.traffic import exact_size_median_daily
+
+    # Made-up days: widely spread sizes, an even and an odd number of rows, one size, and none at all.
+    days = {"01-02-2024": [k * k * 7.31 % 90_000 for k in range(1001)], "01-03-2024": [0.0, 0.01, 1_000_000.5, 2_147_483.65], "01-04-2024": [5.5, None], "01-05-2024": [None]}
+    days = {day: [None if s is None else round(s, 2) for s in sizes] for day, sizes in days.items()}
+    rows = spark.createDataFrame([(f"{day}:00:00:00", s) for day, sizes in days.items() for s in sizes], "datetime string, size double")
+    found = {r.day.strftime("%m-%d-%Y"): r for r in exact_size_median_daily(rows).collect()}
+    assert found.keys() == days.keys()
+    for day, sizes in days.items():
+        known = [s for s in sizes if s is not None]
+        assert found[day].sized == len(known)
+        if known:
+            assert math.isclose(found[day].median_kb, median(known))
+            assert math.isclose(found[day].mean_kb, sum(known) / len(known))
+        else:
+            assert found[day].median_kb is None and found[day].mean_kb is None

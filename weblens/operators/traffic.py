@@ -5,6 +5,8 @@ clock; rows whose datetime is NULL have no day and are left out where a day
 or hour is needed.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,47 +108,56 @@ def busiest_hour_per_day(cleansed: DataFrame) -> DataFrame:
 
 
 def weekday_hour_profile(cleansed: DataFrame) -> DataFrame:
-    """Average requests per weekday (1 = Monday) and written hour, over that weekday's days."""
-    dated = _dated(cleansed).select(
-        (F.weekday("day") + 1).alias("weekday"), written_hour(F.col("datetime")).alias("hour"), "day"
-    )
-    counts = dated.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("requests"))
-    days = dated.groupBy("weekday").agg(F.count_distinct("day").alias("days"))
-    return counts.join(days, "weekday").withColumn("avg_requests", F.col("requests") / F.col("days")).select(
-        "weekday", "hour", "requests", "days", "avg_requests"
-    )
+    """Average requests per weekday (1 = Monday) and written hour, over that weekday's days.
+
+    Rows are counted once per (day, hour); all else comes from these few rows.
+    """
+    hours = _dated(cleansed).groupBy("day", written_hour(F.col("datetime")).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    days = F.size(F.collect_set("day").over(Window.partitionBy("weekday"))).cast("long")
+    counted = hours.withColumn("weekday", F.weekday("day") + 1).withColumn("days", days)
+    profile = counted.groupBy("weekday", "hour").agg(F.sum("n").alias("requests"), F.max("days").alias("days"))
+    return profile.select("weekday", "hour", "requests", "days", (F.col("requests") / F.col("days")).alias("avg_requests"))
+
+
+# Hundredths of a kilobyte whose sizes share a step of the median search: 2^14.
+STEP_BITS = 14
 
 
 def exact_size_median_daily(cleansed: DataFrame) -> DataFrame:
     """Exact median (mean of the middle pair when even) and mean size per day.
 
-    Sizes are first counted per (day, size); a window per day then runs over
-    the day's distinct sizes only, finds the sizes holding the middle ranks
-    and averages them.  No task holds more than one day's distinct sizes.
+    Sizes are counted per day, then searched in two levels: a coarse histogram
+    tells in which of its steps the middle ranks lie, and only these steps are
+    looked at size by size.  A task sorts at most some ten thousand rows,
+    however many different sizes a day has.
     """
-    dated = _dated(cleansed)
-    totals = dated.groupBy("day").agg(F.count("size").alias("sized"), F.avg("size").alias("mean_kb"))
-    counts = dated.filter(F.col("size").isNotNull()).groupBy("day", "size").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("day").orderBy("size")
-    ranked = counts.select(
-        "day",
-        "size",
-        "_c",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy("day")).alias("_n"),
+    hundredths = F.round(F.col("size") * 100).cast("long")
+    counts = _dated(cleansed).groupBy("day", hundredths.alias("size")).agg(F.count(F.lit(1)).alias("n"))
+    # The generator keeps the filters of the join below from reaching the counts, which are so made only once.
+    row = F.struct("day", F.shiftright("size", STEP_BITS).alias("step"), "size", "n")
+    sizes = counts.select(F.explode(F.array(row)).alias("row")).select("row.*")
+
+    steps = sizes.groupBy("day", "step").agg(
+        F.sum(F.when(F.col("size").isNotNull(), F.col("n")).otherwise(0)).alias("n"), F.sum(F.col("size") * F.col("n")).alias("total")
     )
-    lower = F.floor((F.col("_n") + 1) / 2)
-    upper = F.floor(F.col("_n") / 2) + 1
-    prev = F.col("_cum") - F.col("_c")
-
-    def holds(rank: Column) -> Column:
-        return (prev < rank) & (rank <= F.col("_cum"))
-
-    middle = ranked.groupBy("day").agg(
-        F.min(F.when(holds(lower), F.col("size"))).alias("_lo"), F.min(F.when(holds(upper), F.col("size"))).alias("_hi")
+    day = Window.partitionBy("day")
+    below = F.coalesce(F.sum("n").over(day.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = steps.withColumns({"below": below, "sized": F.sum("n").over(day)})
+
+    def step_of(rank: Column) -> Column:
+        place = rank - F.col("below")
+        return F.max(F.when((place > 0) & (place <= F.col("n")), F.struct("step", place.alias("place"))))
+
+    middle = F.array(step_of(F.floor((F.col("sized") + 1) / 2)), step_of(F.floor(F.col("sized") / 2) + 1))
+    days = placed.groupBy("day").agg(F.max("sized").alias("sized"), F.sum("total").alias("total"), middle.alias("middle"))
+    ranks = days.select("day", "sized", "total", F.posexplode("middle").alias("which", "at")).select("day", "sized", "total", "which", "at.*")
+    near = ranks.join(sizes, ["day", "step"], "left")
+    reached = F.sum("n").over(Window.partitionBy("day", "which").orderBy("size").rowsBetween(Window.unboundedPreceding, 0))
+    found = near.withColumn("reached", reached)
+    holds = (F.col("reached") - F.col("n") < F.col("place")) & (F.col("place") <= F.col("reached"))
+    return found.groupBy("day", "sized", "total").agg((F.avg(F.when(holds, F.col("size"))) / 100).alias("median_kb")).select(
+        "day", "sized", "median_kb", F.try_divide(F.col("total") / 100, F.col("sized")).alias("mean_kb")
     )
-    median = F.col("_lo") + (F.col("_hi") - F.col("_lo")) / 2
-    return totals.join(middle, "day", "left").select("day", "sized", median.alias("median_kb"), "mean_kb")
 
 
 def hot_client_share_hourly(cleansed: DataFrame) -> DataFrame:
@@ -240,16 +251,19 @@ def approx_size_percentiles_hourly(cleansed: DataFrame, accuracy: int = 10000) -
 
 
 def frequent_clients(cleansed: DataFrame, share: float = 0.01) -> DataFrame:
-    """Clients making at least ``share`` of all requests with a known ip.
+    """Clients making at least ``share`` (0.0001 or more) of all requests with a known ip, with estimated counts.
 
-    Per-client counts are exact and partially aggregated; the total is a
-    scalar subquery, so no row of the per-client table meets another.
+    Every task keeps a frequent-items sketch of at most ``100 / share`` clients,
+    and sketches merge, so memory does not grow with the number of clients.
+    Counts are exact while all clients fit; beyond that they are too high by at
+    most three hundredths of ``share`` of all requests.  No client above ``share``
+    is missed.
     """
-    known = cleansed.filter(F.col("ip").isNotNull())
-    total = known.select(F.count(F.lit(1))).scalar()
-    counts = known.groupBy("ip").agg(F.count(F.lit(1)).alias("requests_estimate"))
-    return counts.filter(F.col("requests_estimate") >= F.lit(share) * total).select(
-        "ip", "requests_estimate", (F.col("requests_estimate") / total).alias("share_estimate")
+    sketch = F.expr(f"approx_top_k(ip, {math.ceil(2 / share)}, {math.ceil(100 / share)})")
+    found = cleansed.filter(F.col("ip").isNotNull()).agg(F.count(F.lit(1)).alias("total"), sketch.alias("top"))
+    clients = found.select("total", F.inline("top").alias("ip", "requests_estimate"))
+    return clients.filter(F.col("requests_estimate") >= F.lit(share) * F.col("total")).select(
+        "ip", "requests_estimate", (F.col("requests_estimate") / F.col("total")).alias("share_estimate")
     )
 
 
