@@ -105,6 +105,56 @@ def test_weekly_retention(timed, rows):
     assert found == {(cohort, later, cohorts[cohort], n, n / cohorts[cohort]) for (cohort, later), n in active.items()}
 
 
+def test_daily_audience_without_bots(spark, rows):
+    rnd = random.Random(5)
+    answered = [(*r, rnd.choice(["GET", "GET", "get", "POST", None]), rnd.choice(["200", "304", "404", "2000", None])) for r in rows]
+    timed = spark.createDataFrame(answered, SCHEMA + ", method_word string, status_code string")
+    bots = spark.createDataFrame([("10.0.0.3",), ("10.0.0.99",)], "ip string")
+    expected = defaultdict(lambda: [set(), 0, 0, 0])
+    for visit in visits_of(answered):
+        views = sum(r[4] is not None and not r[4].startswith("/a") and r[6] == "GET" and r[7] in ("200", "304") for r in visit)
+        if views and visit[0][0] != "10.0.0.3":
+            day = expected[visit[0][1].date()]
+            day[0].add(visit[0][0])
+            day[1:] = day[1] + 1, day[2] + views, day[3] + (views == 1)
+    found = {tuple(r) for r in visits.human_audience_daily(timed, bots, no_pages=("/a",)).collect()}
+    assert found == {(day, len(ips), n, views, bounces, bounces / n) for day, (ips, n, views, bounces) in expected.items()}
+
+
+def test_checkouts_count_for_the_latest_campaign(spark, rows):
+    rnd = random.Random(6)
+    asked = ["GET / HTTP/1.1", "GET /a?utm_campaign=spring&utm_campaign=x HTTP/1.1", "GET /?a=1&utm_campaign=é?b HTTP/1.1", "GET /?utm_campaign= HTTP/1.1", "GET /utm_campaign=no", "-", None]
+    campaigns = {asked[1]: "spring", asked[2]: "é?b"}
+    lines = [(*r, rnd.choice(asked)) for r in rows]
+    clicks = [(r[0], r[1], campaigns[r[6]]) for r in lines if r[6] in campaigns]
+    checkouts = Counter()
+    for visit in visits_of(lines):
+        paid = min((r[1] for r in visit if (r[4] or "").startswith("/checkout")), default=None)
+        before = [(at, name) for ip, at, name in clicks if paid and ip == visit[0][0] and paid - dt.timedelta(days=2) <= at <= paid]
+        if before:
+            checkouts[max(before)[1]] += 1
+    found = {tuple(r) for r in visits.campaign_conversions(spark.createDataFrame(lines, SCHEMA + ", request_line string"), days=2).collect()}
+    assert sum(checkouts.values()) > 10
+    assert found == {(name, sum(c[2] == name for c in clicks), len({c[0] for c in clicks if c[2] == name}), checkouts[name]) for name in campaigns.values()}
+
+
+def test_visits_open_at_the_same_moment(spark):
+    rnd = random.Random(7)
+    begun = [rnd.choice([0, 3599, 3600, 7200, rnd.randint(0, 20_000), rnd.randint(60_000, 70_000)]) for _ in range(60)]
+    spans = [(b, b + rnd.choice([0, 0, 1, 59, 3599, 3600, 9000])) for b in begun] + [(40_000, 52_000), (71_999, 71_999)]
+    at = lambda second: START + dt.timedelta(seconds=second)
+    sessions = spark.createDataFrame([(at(b), at(e)) for b, e in spans], "session_start timestamp, session_end timestamp")
+    expected = set()
+    for hour in range(min(b for b, _ in spans) // 3600, max(e for _, e in spans) // 3600 + 1):
+        seconds = range(hour * 3600, hour * 3600 + 3600)
+        together = [sum(b <= s <= e for b, e in spans) for s in seconds]
+        peak = max(together)
+        expected.add((at(seconds[0]), sum(b <= seconds[-1] and e >= seconds[0] for b, e in spans), peak, at(seconds[together.index(peak)]) if peak else None))
+    found = visits.peak_concurrent_visits(sessions).selectExpr("unix_seconds(hour_start)", "open_sessions", "peak_sessions", "unix_seconds(peak_at)").collect()
+    assert {tuple(r) for r in found} == {(int(h.timestamp()), n, peak, p and int(p.timestamp())) for h, n, peak, p in expected}
+    assert visits.peak_concurrent_visits(sessions.limit(0)).count() == 0
+
+
 def test_no_lines(timed):
     nothing = timed.limit(0)
     for analysis in (visits.also_viewed_products, visits.client_path_sequences, visits.visit_sources, visits.weekly_client_retention):

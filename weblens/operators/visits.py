@@ -8,6 +8,7 @@ that never pauses is never held by one task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weblens.functions.clock import utc_date
 from weblens.functions.fields import referrer_host
 from weblens.operators.sessions import DEFAULT_GAP_SECONDS, local_sessions, local_summary, session_anchors
 
@@ -15,6 +16,10 @@ LOCAL = ["ip", "bucket", "local"]
 VISIT = ["ip", "anchor_bucket", "anchor_local"]
 PRODUCT_PREFIX = "/product/"
 CHECKOUT_PREFIX = "/checkout"
+# Sections whose answers are no pages that a visitor looks at.
+NO_PAGES = ("/static/", "/img/", "/api/")
+# How long after a campaign's link was followed a checkout still counts for it.
+CREDITED_DAYS = 7
 # Products of one visit that are paired within one task.
 PAIRED_TOGETHER = 500
 # The first Monday in days since 1970-01-01.
@@ -128,3 +133,110 @@ def weekly_client_retention(timed: DataFrame) -> DataFrame:
         "active_clients",
         (F.col("active_clients") / cohort_clients).alias("retention"),
     )
+
+
+def human_audience_daily(timed: DataFrame, bots: DataFrame, no_pages: tuple[str, ...] = NO_PAGES, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Visitors, visits, page views and bounces per day (UTC) on which the visits began.
+
+    Clients listed in column ``ip`` of ``bots``, in small letters, are left out.  A
+    page view is a GET answered with 2xx or 304 outside the sections ``no_pages``;
+    visits without one don't count, though all lines shape the visits.
+    """
+    page = F.col("path").isNotNull()
+    for section in no_pages:
+        page = page & ~F.col("path").startswith(section)
+    viewed = page & (F.col("method_word") == "GET") & F.col("status_code").rlike(r"\A(304|2[0-9][0-9])\z")
+    local = local_sessions(timed, gap_seconds, keep=["path", "method_word", "status_code"])
+    per_local = local.groupBy(*LOCAL).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.min("event_time").alias("s"), F.count_if(viewed).alias("views"))
+    visits = session_anchors(per_local, gap_seconds).groupBy(*VISIT).agg(F.min("s").alias("session_start"), F.sum("views").alias("views"))
+    human = visits.where("views > 0").withColumn("client", F.lower("ip")).join(bots.select(F.col("ip").alias("client")), "client", "left_anti")
+    return (
+        human.groupBy(utc_date(F.col("session_start")).alias("day"))
+        .agg(F.count_distinct("ip").alias("visitors"), F.count("*").alias("visits"), F.sum("views").alias("page_views"), F.count_if(F.col("views") == 1).alias("bounces"))
+        .withColumn("bounce_rate", F.col("bounces") / F.col("visits"))
+    )
+
+
+def campaign_of(request_line: Column) -> Column:
+    """Value of the first 'utm_campaign' parameter of the requested address; NULL where there is none or it is empty."""
+    address = F.get(F.split(request_line, " "), F.lit(1))
+    parameters = F.split(F.substring(address, F.nullif(F.instr(address, "?"), F.lit(0)) + 1, F.length(address)), "&")
+    named = F.filter(parameters, lambda p: p.startswith("utm_campaign="))
+    return F.nullif(F.substring(F.get(named, F.lit(0)), F.lit(len("utm_campaign=") + 1), F.length(address)), F.lit(""))
+
+
+def campaign_conversions(timed: DataFrame, days: int = CREDITED_DAYS, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Clicks and clients of every campaign, and the checkouts credited to it.
+
+    A visit's first checkout counts for the campaign link that its client followed
+    last, at most ``days`` earlier; within one second the greatest campaign wins.
+    Time is cut into stretches of ``days``.  Each click also enters the stretch after
+    its own, so a search for the latest click never leaves one stretch of one client.
+    """
+    clicks = timed.select("ip", F.unix_seconds("event_time").alias("second"), campaign_of(F.col("request_line")).alias("campaign")).where("campaign IS NOT NULL")
+    local = local_sessions(timed, gap_seconds, keep=["path"])
+    paid = F.min(F.when(F.col("path").startswith(CHECKOUT_PREFIX), F.unix_seconds("event_time"))).alias("second")
+    per_local = local.groupBy(*LOCAL).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), paid)
+    checkouts = session_anchors(per_local, gap_seconds).groupBy(*VISIT).agg(F.min("second").alias("second")).where("second IS NOT NULL")
+
+    reach = days * 86400
+    stretch = F.floor(F.col("second") / reach)
+    per_second = clicks.groupBy("ip", "second", "campaign").agg(F.count("*").alias("clicks"))
+    own = per_second.select("*", F.explode(F.array(stretch, stretch + 1)).alias("stretch")).withColumn("first", F.col("stretch") == stretch)
+    both = own.unionByName(checkouts.select("ip", "second", stretch.alias("stretch")), allowMissingColumns=True)
+    until_now = Window.partitionBy("ip", "stretch").orderBy("second", F.col("campaign").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when(F.col("campaign").isNotNull(), F.struct("second", "campaign")), ignorenulls=True).over(until_now)
+    credited = both.withColumn("latest", latest).select(
+        "ip",
+        F.when(F.col("first"), F.col("clicks")).alias("clicks"),
+        F.coalesce("campaign", F.when(F.col("latest.second") >= F.col("second") - reach, F.col("latest.campaign"))).alias("credited"),
+        F.col("campaign").isNull().alias("checkout"),
+    )
+    return credited.where("credited IS NOT NULL").groupBy(F.col("credited").alias("campaign")).agg(
+        F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"), F.count_distinct(F.when(~F.col("checkout"), F.col("ip"))).alias("clients"), F.count_if("checkout").alias("checkouts")
+    )
+
+
+def peak_concurrent_visits(sessions: DataFrame) -> DataFrame:
+    """For every hour the visits open in it, the most open in one second, and the first such second.
+
+    ``sessions`` has one row per visit with ``session_start`` and ``session_end``, both
+    seconds included.  Visits become changes of the number open, counted per second.
+    Each hour is reduced to one row by itself; only these rows, one per hour of the
+    log, are put in order to carry the open visits on.
+    """
+    began, over = F.unix_seconds("session_start"), F.unix_seconds("session_end") + 1
+    changes = F.inline(F.array(F.struct(began, F.lit(1), F.lit(0)), F.struct(over, F.lit(0), F.lit(1)))).alias("second", "begun", "gone")
+    seconds = sessions.select(changes).groupBy("second").agg(F.sum("begun").alias("begun"), F.sum("gone").alias("gone"))
+    start = (F.floor(F.col("second") / 3600) * 3600).alias("hour")
+    hourly = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    running = seconds.select("*", start).withColumn("more", F.sum(F.col("begun") - F.col("gone")).over(hourly))
+    at_start = F.col("second") == F.col("hour")
+    hours = running.groupBy("hour").agg(
+        F.sum("begun").alias("begun"),
+        F.sum(F.col("begun") - F.col("gone")).alias("net"),
+        F.coalesce(F.sum(F.when(at_start, F.col("gone"))), F.lit(0)).alias("gone_before"),
+        F.min(F.struct((-F.col("more")).alias("less"), F.col("second").alias("at"))).alias("peak"),
+        F.count_if(at_start).alias("starts"),
+        F.max("second").alias("latest"),
+    )
+    nothing_yet = F.struct(F.lit(0).cast("long").alias("less"), F.col("hour").alias("at"))
+    log = Window.orderBy("hour")
+    carried = hours.select(
+        "hour",
+        F.when(F.col("starts") > 0, F.col("peak")).otherwise(F.least("peak", nothing_yet)).alias("peak"),
+        (F.col("begun") - F.col("gone_before")).alias("new"),
+        F.coalesce(F.sum("net").over(log.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("open"),
+        F.sum("net").over(log.rowsBetween(Window.unboundedPreceding, 0)).alias("left"),
+        F.coalesce(F.lead("hour").over(log), F.col("hour") + 3600).alias("next"),
+        F.max("latest").over(log.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("end"),
+    ).where(F.col("hour") < F.col("end"))
+    every = carried.withColumn("start", F.explode(F.sequence("hour", F.col("next") - 3600, F.lit(3600).cast("long"))))
+    changed = F.col("start") == F.col("hour")
+    most = F.when(changed, F.col("open") - F.col("peak.less")).otherwise(F.col("left"))
+    return every.select(
+        F.timestamp_seconds("start").alias("hour_start"),
+        F.when(changed, F.col("open") + F.col("new")).otherwise(F.col("left")).alias("open_sessions"),
+        most.alias("peak_sessions"),
+        F.when(most > 0, F.timestamp_seconds(F.when(changed, F.col("peak.at")).otherwise(F.col("start")))).alias("peak_at"),
+    )

@@ -142,6 +142,27 @@ def weekly_client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.weekly_client_retention(inputs.timed_lines(spark, data_dir, ["ip"]))
 
 
+def campaign_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, clients and credited checkouts of every advertising campaign."""
+    return visits.campaign_conversions(inputs.timed_lines(spark, data_dir, ["ip", "path", "request_line"]))
+
+
+def peak_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits open in every hour, and the most open in one second of it."""
+    return visits.peak_concurrent_visits(client_sessions(spark, data_dir))
+
+
+def human_audience_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily visitors, visits, page views and bounce rate without bots.
+
+    Bots are the clients currently labelled so, and unlabelled ones whose agents declare automation.
+    """
+    labels = _current_labels(spark, data_dir)
+    declared = agent_rule_bot_clients(spark, data_dir).select(F.lower("ip").alias("ip"))
+    bots = labels.where("label = 'bot'").select("ip").union(declared.join(labels, "ip", "left_anti"))
+    return visits.human_audience_daily(inputs.timed_lines(spark, data_dir, ["ip", "path", "method_word", "status_code"]), bots)
+
+
 # Over cleansed rows of the delivered lines -----------------------------------------
 
 
