@@ -72,3 +72,13 @@ def test_range_numbering_splits_a_hot_hour(spark):
 def test_tokens_are_built_once_per_line(spark, small_dir):
     text = plan_text(pipeline.hourly_across_clients(spark, small_dir))
     assert text.count("regexp_extract_all") == 2
+
+
+@pytest.mark.parametrize("name", ["client_sessions", "checkout_funnel_daily", "peak_concurrent_visits", "exact_size_median_daily", "weekday_hour_profile"])
+def test_lines_are_read_once(spark, small_dir, name):
+    # Adaptive plans show a repeated shuffle before it is reused, so they are off here.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert plan_text(getattr(analytics, name)(spark, small_dir)).count("FileScan") == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
