@@ -31,3 +31,12 @@ def test_interrupted_run_restarts_without_loss_or_repeat(spark, odd_dir):
     assert sorted((r[0], r[1]) for r in non_empty) == sorted((r.log_file, r.raw_rows) for r in ledger.collect())
     raw = job.raw_table()
     assert raw.select("row_id").distinct().count() == raw.count()
+
+
+def test_groups_read_only_their_own_files(spark, odd_dir):
+    lines = inputs.access_lines(spark, odd_dir)
+    dealt = ResumableFileIngest(spark, run_dir(spark, "t-groups")).deal_into_groups(lines, 3)
+    assert rows(dealt.drop("_group")) == rows(lines.select("log_file", "line_no", "line"))
+    assert dealt.groupBy("log_file").agg(F.count_distinct("_group").alias("n")).where("n > 1").count() == 0
+    plan = dealt.filter("_group = 1")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_group" in plan

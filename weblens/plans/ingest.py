@@ -9,7 +9,8 @@ redone.  A restart skips files in the ledger and redoes the rest from their
 start: no file is missing and none appears twice.
 
 Groups are hash ranges of the file name, so the file list never passes
-through the driver.
+through the driver.  The input is read once and dealt into one folder per
+group; each group then reads its own folder only, however many there are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,13 @@ class ResumableFileIngest:
         last = self.ledger().agg(F.max("last_row_id")).first()[0]
         return 0 if last is None else last + 1
 
+    def deal_into_groups(self, lines: DataFrame, groups: int) -> DataFrame:
+        """Lines stored in one folder per group of files, with the group as column ``_group``."""
+        path = f"{run_dir(self.spark, 'file-groups')}/lines"
+        keyed = lines.select("log_file", "line_no", "line", F.pmod(F.xxhash64("log_file"), F.lit(groups)).cast("int").alias("_group"))
+        keyed.write.partitionBy("_group").parquet(path)
+        return self.spark.read.schema(keyed.schema).parquet(path)
+
     def write_group(self, lines: DataFrame, first_row_id: int) -> None:
         """Write the raw rows of a group's files, replacing any earlier attempt."""
         raw = with_row_id_from(raw_layer(access_log_tokens(lines), keep=["log_file"]), first_row_id)
@@ -87,9 +95,9 @@ class ResumableFileIngest:
         n_files = pending.select(F.count_distinct("log_file")).first()[0]
         if n_files:
             groups = max(1, -(-n_files // files_per_group))
-            keyed = pending.withColumn("_group", F.pmod(F.xxhash64("log_file"), F.lit(groups)).cast("int"))
+            dealt = self.deal_into_groups(pending, groups)
             for g in range(groups if max_groups is None else min(groups, max_groups)):
-                part = keyed.filter(F.col("_group") == g).drop("_group")
+                part = dealt.filter(F.col("_group") == g).drop("_group")
                 self.write_group(part, self.next_row_id())
                 self.commit_group(part)
         return self.ledger().select("log_file", "lines", "raw_rows")
