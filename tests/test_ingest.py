@@ -40,3 +40,15 @@ def test_groups_read_only_their_own_files(spark, odd_dir):
     assert dealt.groupBy("log_file").agg(F.count_distinct("_group").alias("n")).where("n > 1").count() == 0
     plan = dealt.filter("_group = 1")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_group" in plan
+
+
+def test_many_files_take_few_commits(spark, monkeypatch):
+    """With more files the groups grow; made-up lines, one file of blank lines only."""
+    monkeypatch.setattr("weblens.plans.ingest.MOST_COMMITS", 2)
+    lines = spark.createDataFrame([(f"f{i}", n, "a b" if i else "") for i in range(9) for n in range(3)], "log_file string, line_no long, line string")
+    job = ResumableFileIngest(spark, run_dir(spark, "t-commits"))
+    starts = []
+    monkeypatch.setattr(job, "commit_group", lambda part, first: (starts.append(first), ResumableFileIngest.commit_group(job, part, first)))
+    assert rows(job.run(lines, files_per_group=1)) == [(f"f{i}", 3, 3 if i else 0) for i in range(9)]
+    assert len(starts) == 2
+    assert job.raw_table().count() == 24

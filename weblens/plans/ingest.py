@@ -1,12 +1,15 @@
 """Resumable ingest of landed log files into the raw layer.
 
-Files are processed in commit groups.  A group's raw rows are written with
-dynamic partition overwrite, partitioned by log_file, so redoing a file
-replaces exactly its own rows; only then are ledger entries for the group's
-files appended.  The raw table is the stored rows of files that have a ledger
-entry, so rows of an interrupted group stay invisible until the group is
-redone.  A restart skips files in the ledger and redoes the rest from their
-start: no file is missing and none appears twice.
+Files are processed in commit groups.  A group's raw rows are written into a
+folder named after their first row id; only then are ledger entries for the
+group's files appended.  The raw table is the stored rows of files that have a
+ledger entry, so rows of an interrupted group stay invisible.  The next group
+starts at the same row id and replaces that folder.  A restart skips files in
+the ledger and redoes the rest from their start: no file is missing and none
+appears twice.
+
+A run commits at most ``MOST_COMMITS`` times, in larger groups when files are
+many: each commit costs a few jobs, and a stop loses one group's work at most.
 
 Groups are hash ranges of the file name, so the file list never passes
 through the driver.  The input is read once and dealt into one folder per
@@ -20,10 +23,12 @@ from pyspark.sql import types as T
 from weblens.operators.layers import raw_layer, with_row_id_from
 from weblens.plans import inputs
 from weblens.schemas import RAW_COLUMNS, RAW_SCHEMA
-from weblens.sinks.files import write_partitioned
 from weblens.sources.logs import access_log_tokens
 from weblens.storage import path_exists, run_dir
 
+# Commits of one run; with more files the groups grow, not their number.
+MOST_COMMITS = 16
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("log_file", T.StringType()),
@@ -71,16 +76,18 @@ class ResumableFileIngest:
     def write_group(self, lines: DataFrame, first_row_id: int) -> None:
         """Write the raw rows of a group's files, replacing any earlier attempt."""
         raw = with_row_id_from(raw_layer(access_log_tokens(lines), keep=["log_file"]), first_row_id)
-        write_partitioned(raw, self.raw_path, ["log_file"])
+        raw.write.mode("overwrite").parquet(self._group_path(first_row_id))
 
-    def commit_group(self, lines: DataFrame) -> None:
+    def _group_path(self, first_row_id: int) -> str:
+        return f"{self.raw_path}/first_row_id={first_row_id}"
+
+    def commit_group(self, lines: DataFrame, first_row_id: int) -> None:
         """Append ledger entries for a group's files, counting what was written for them."""
         files = lines.groupBy("log_file").agg(F.count(F.lit(1)).alias("lines"))
         schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("log_file", T.StringType())])
         written = (
             self.spark.read.schema(schema)
-            .parquet(self.raw_path)
-            .join(files.select("log_file"), "log_file", "left_semi")
+            .parquet(self._group_path(first_row_id))
             .groupBy("log_file")
             .agg(F.count(F.lit(1)).alias("raw_rows"), F.max("row_id").alias("last_row_id"))
         )
@@ -90,16 +97,20 @@ class ResumableFileIngest:
         entries.coalesce(1).write.mode("append").parquet(self.ledger_path)
 
     def run(self, access_lines: DataFrame, files_per_group: int = 64, max_groups: int | None = None) -> DataFrame:
-        """Ingest every file not yet in the ledger; ``max_groups`` stops early (as an interrupted run would)."""
+        """Ingest every file not yet in the ledger; ``max_groups`` stops early (as an interrupted run would).
+
+        Groups hold about ``files_per_group`` files, or more where that would take over ``MOST_COMMITS`` commits.
+        """
         pending = access_lines.join(self.ledger().select("log_file"), "log_file", "left_anti")
         n_files = pending.select(F.count_distinct("log_file")).first()[0]
         if n_files:
-            groups = max(1, -(-n_files // files_per_group))
+            groups = min(MOST_COMMITS, -(-n_files // files_per_group))
             dealt = self.deal_into_groups(pending, groups)
             for g in range(groups if max_groups is None else min(groups, max_groups)):
                 part = dealt.filter(F.col("_group") == g).drop("_group")
-                self.write_group(part, self.next_row_id())
-                self.commit_group(part)
+                first_row_id = self.next_row_id()
+                self.write_group(part, first_row_id)
+                self.commit_group(part, first_row_id)
         return self.ledger().select("log_file", "lines", "raw_rows")
 
 
