@@ -74,7 +74,7 @@ def test_tokens_are_built_once_per_line(spark, small_dir):
     assert text.count("regexp_extract_all") == 2
 
 
-@pytest.mark.parametrize("name", ["client_sessions", "checkout_funnel_daily", "peak_concurrent_visits", "exact_size_median_daily", "weekday_hour_profile"])
+@pytest.mark.parametrize("name", ["client_sessions", "checkout_funnel_daily", "peak_concurrent_visits", "exact_size_median_daily", "weekday_hour_profile", "campaign_conversions"])
 def test_lines_are_read_once(spark, small_dir, name):
     # Adaptive plans show a repeated shuffle before it is reused, so they are off here.
     spark.conf.set("spark.sql.adaptive.enabled", "false")

@@ -172,18 +172,28 @@ def campaign_conversions(timed: DataFrame, days: int = CREDITED_DAYS, gap_second
     last, at most ``days`` earlier; within one second the greatest campaign wins.
     Time is cut into stretches of ``days``.  Each click also enters the stretch after
     its own, so a search for the latest click never leaves one stretch of one client.
+    Clicks travel with the local sessions they are in: the lines are read once.
     """
-    clicks = timed.select("ip", F.unix_seconds("event_time").alias("second"), campaign_of(F.col("request_line")).alias("campaign")).where("campaign IS NOT NULL")
-    local = local_sessions(timed, gap_seconds, keep=["path"])
-    paid = F.min(F.when(F.col("path").startswith(CHECKOUT_PREFIX), F.unix_seconds("event_time"))).alias("second")
-    per_local = local.groupBy(*LOCAL).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), paid)
-    checkouts = session_anchors(per_local, gap_seconds).groupBy(*VISIT).agg(F.min("second").alias("second")).where("second IS NOT NULL")
+    second, campaign = F.unix_seconds("event_time"), campaign_of(F.col("request_line"))
+    local = local_sessions(timed.withColumn("campaign", campaign), gap_seconds, keep=["path", "campaign"])
+    per_local = local.groupBy(*LOCAL).agg(
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.min(F.when(F.col("path").startswith(CHECKOUT_PREFIX), second)).alias("paid"),
+        F.collect_list(F.when(F.col("campaign").isNotNull(), F.struct(second.alias("second"), "campaign"))).alias("followed"),
+    )
+    # The visit's first checkout leaves with the local session that the visit starts with.
+    starts = (F.col("bucket") == F.col("anchor_bucket")) & (F.col("local") == F.col("anchor_local"))
+    paid = F.when(starts, F.min("paid").over(Window.partitionBy(*VISIT)))
+    checkout = F.struct(paid.alias("second"), F.lit(None).cast("string").alias("campaign"))
+    events = session_anchors(per_local, gap_seconds).select("ip", F.concat("followed", F.array(checkout)).alias("events"))
+    events = events.select("ip", F.inline("events")).where("second IS NOT NULL")
 
     reach = days * 86400
     stretch = F.floor(F.col("second") / reach)
-    per_second = clicks.groupBy("ip", "second", "campaign").agg(F.count("*").alias("clicks"))
-    own = per_second.select("*", F.explode(F.array(stretch, stretch + 1)).alias("stretch")).withColumn("first", F.col("stretch") == stretch)
-    both = own.unionByName(checkouts.select("ip", "second", stretch.alias("stretch")), allowMissingColumns=True)
+    per_second = events.groupBy("ip", "second", "campaign").agg(F.count("*").alias("clicks"))
+    entered = F.when(F.col("campaign").isNull(), F.array(stretch)).otherwise(F.array(stretch, stretch + 1))
+    both = per_second.select("*", F.explode(entered).alias("stretch")).withColumn("first", F.col("campaign").isNotNull() & (F.col("stretch") == stretch))
     until_now = Window.partitionBy("ip", "stretch").orderBy("second", F.col("campaign").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     latest = F.last(F.when(F.col("campaign").isNotNull(), F.struct("second", "campaign")), ignorenulls=True).over(until_now)
     credited = both.withColumn("latest", latest).select(
