@@ -92,3 +92,12 @@ def test_forecast_beats_flat_mean_on_held_out_day(spark, data_root):
         errors += [abs(pred[h] - actual[h]) for h in actual]
         flat_errors += [abs(np.mean(past) - actual[h]) for h in actual]
     assert np.mean(errors) < np.mean(flat_errors)
+
+
+def test_block_behaviour_is_summed_up_from_its_clients(spark):
+    # Made-up lines: two clients of one block, one declared crawler, and a client elsewhere.
+    lines = [("10.0.0.1", "curl/8", "404"), ("10.0.0.1", "curl/8", "200"), ("10.0.0.1", "a", "200"), ("10.0.0.2", "a", "500"), ("10.0.1.1", "a", "200")]
+    timed = spark.createDataFrame([(ip, agent, status, "/", "GET", "-", dt.datetime(2024, 1, 2)) for ip, agent, status in lines], "ip string, user_agent string, status_code string, path string, method_word string, referrer string, event_time timestamp")
+    features = behaviour.with_subnet_features(behaviour.behaviour_features(timed))
+    found = {r.ip: (r.subnet_declared_share, r.subnet_error_share, round(float(np.expm1(r.log_subnet_clients)))) for r in features.collect()}
+    assert found == {"10.0.0.1": (0.5, 0.5, 2), "10.0.0.2": (0.5, 0.5, 2), "10.0.1.1": (0.0, 0.0, 1)}

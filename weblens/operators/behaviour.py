@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions.clock import utc_hour_of_day
@@ -76,25 +76,29 @@ def behaviour_features(timed: DataFrame) -> DataFrame:
     )
 
 
-def with_subnet_features(features: DataFrame, timed: DataFrame) -> DataFrame:
+def with_subnet_features(features: DataFrame) -> DataFrame:
     """Add behaviour of each client's network block (/24 or /48): declared automation, errors, clients.
 
     Crawler fleets spread over many addresses of one block; the block's
-    aggregate behaviour exposes members whose own lines look ordinary.
+    aggregate behaviour exposes members whose own lines look ordinary.  A
+    client's lines of each kind are its share times its requests, so the block
+    is summed up from its clients and no line is read again.
     """
-    block = timed.select(
-        "ip",
-        F.coalesce(ip_subnet(F.col("ip")), F.col("ip")).alias("subnet"),
-        declares_automation(F.col("user_agent")).cast("double").alias("_d"),
-        is_error_status_token(F.col("status_code")).cast("double").alias("_e"),
-    )
-    per_block = block.groupBy("subnet").agg(
-        F.avg("_d").alias("subnet_declared_share"),
-        F.avg("_e").alias("subnet_error_share"),
-        F.log1p(F.count_distinct("ip")).alias("log_subnet_clients"),
+    block = Window.partitionBy("subnet")
+
+    def block_share(share: str) -> Column:
+        return F.sum(F.round(F.col(share) * F.col("requests"))).over(block) / F.sum("requests").over(block)
+
+    return (
+        features.withColumn("subnet", F.coalesce(ip_subnet(F.col("ip")), F.col("ip")))
+        .select(
+            "*",
+            block_share("declared_share").alias("subnet_declared_share"),
+            block_share("error_share").alias("subnet_error_share"),
+            F.log1p(F.count("ip").over(block)).alias("log_subnet_clients"),
+        )
+        .drop("subnet")
     )
-    client_block = block.select("ip", "subnet").distinct()
-    return features.join(client_block, "ip").join(per_block, "subnet").drop("subnet")
 
 
 def holdout_flag(ip: Column, seed: int, fraction: float = 0.2) -> Column:

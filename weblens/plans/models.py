@@ -15,7 +15,7 @@ from weblens.storage import run_dir, shared_dir
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     timed = inputs.timed_lines(spark, data_dir, PROFILE_COLUMNS)
-    return behaviour.with_subnet_features(behaviour.behaviour_features(timed), timed).checkpoint(eager=True)
+    return behaviour.with_subnet_features(behaviour.behaviour_features(timed)).checkpoint(eager=True)
 
 
 def train_and_score(spark: SparkSession, data_dir: str, seed: int = 7, model_dir: str | None = None) -> tuple[DataFrame, dict]:
