@@ -82,3 +82,9 @@ def test_lines_are_read_once(spark, small_dir, name):
         assert plan_text(getattr(analytics, name)(spark, small_dir)).count("FileScan") == 1
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_hourly_clients_shuffle_no_long_texts(spark, small_dir):
+    plan = plan_text(analytics.approx_distinct_clients_hourly(spark, small_dir))
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert shuffled and not any("user_agent" in keys or "referrer" in keys for keys in shuffled)

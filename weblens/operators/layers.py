@@ -115,6 +115,15 @@ def record_hashes() -> dict[str, Column]:
     return {"first_hash": F.xxhash64(*filled), "second_hash": F.xxhash64(F.lit("second"), *filled)}
 
 
+def distinct_record_fields(raw: DataFrame, fields: list[str]) -> DataFrame:
+    """``fields`` of every distinct record, as ``dedupe_requests`` tells records apart.
+
+    Only these fields and the record's hashes are shuffled, not its long texts.
+    """
+    hashed = handoff_values(raw).withColumns(record_hashes())
+    return hashed.select("first_hash", "second_hash", *fields).distinct().select(*fields)
+
+
 def cast_numeric_fields(df: DataFrame) -> DataFrame:
     """status_code and size as 32-bit integers; NULL unless a whole decimal number in range."""
     return df.withColumns({"status_code": parse_int32(F.col("status_code")), "size": parse_int32(F.col("size"))})
