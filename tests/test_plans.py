@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from weblens.plans import analytics, pipeline
+from weblens.operators.incremental import HourlyReportStore
+from weblens.plans import analytics, inputs, pipeline
+from weblens.storage import run_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -88,3 +90,13 @@ def test_hourly_clients_shuffle_no_long_texts(spark, small_dir):
     plan = plan_text(analytics.approx_distinct_clients_hourly(spark, small_dir))
     shuffled = re.findall(r"Exchange hashpartitioning\((.*)", plan)
     assert shuffled and not any("user_agent" in keys or "referrer" in keys for keys in shuffled)
+
+
+def test_stored_reports_shuffle_no_long_texts(spark, small_dir):
+    store = HourlyReportStore(spark, run_dir(spark, "t-slim"))
+    store.merge(inputs.raw_rows(spark, small_dir), 0)
+    days = [r.day for r in store.records.read().select("day").distinct().collect()]
+    counted = store.counted(days)
+    assert counted.count() == store.per_client().count() > 0
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*)", plan_text(counted))
+    assert shuffled and not any("user_agent" in keys or "referrer" in keys for keys in shuffled)

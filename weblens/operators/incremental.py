@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weblens.functions.fields import remap_method
 from weblens.functions.times import written_datetime
-from weblens.operators.layers import curated_layer, convert_records, dedupe_requests
+from weblens.operators.layers import dedupe_requests, distinct_record_fields, fill_missing
 from weblens.operators.reports import across_counts, per_client_counts
 from weblens.schemas import MISSING_TEXT, RECORD_FIELDS
 from weblens.sinks.files import write_partitioned
@@ -105,13 +106,20 @@ class HourlyReportStore:
         if not days:
             return
         self.records.add(batch, batch_id)
-        records = self.records.read(days).select(*RECORD_FIELDS).distinct()
-        per_client = per_client_counts(curated_layer(convert_records(records)))
-        per_client = per_client.withColumn("day", self.report_bucket(F.col("day_hour"))).checkpoint(eager=True)
+        per_client = self.counted(days).withColumn("day", self.report_bucket(F.col("day_hour"))).checkpoint(eager=True)
         write_partitioned(per_client, f"{self.root}/per_client", ["day"])
         hourly = across_counts(per_client).withColumn("day", self.report_bucket(F.col("day_hour")))
         write_partitioned(hourly, f"{self.root}/hourly", ["day"])
 
+    def counted(self, buckets: list) -> DataFrame:
+        """Method counts by hour and client over all records stored for ``buckets``.
+
+        They need three fields of a record; its long texts stay out of the shuffle.
+        """
+        records = distinct_record_fields(self.records.read(buckets), ["datetime", "ip", "method"])
+        typed = records.select(written_datetime(F.col("datetime")).alias("datetime"), "ip", remap_method(F.col("method")).alias("method"))
+        return per_client_counts(fill_missing(typed))
+
     def per_client(self) -> DataFrame:
         return self._read("per_client", _PER_CLIENT_SCHEMA)
 
