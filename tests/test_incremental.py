@@ -67,3 +67,10 @@ def test_hour_grain_store_gives_the_same_reports(spark, odd_dir, expected):
         store.merge(raw_layer(access_log_tokens(batch)), i)
     assert diff(store.hourly().collect(), expected[0]) == []
     assert diff(store.per_client().collect(), expected[1]) == []
+
+
+def test_store_keeps_no_long_texts(spark, odd_dir):
+    store = HourlyReportStore(spark, run_dir(spark, "t-slim-records"))
+    store.merge(inputs.raw_rows(spark, odd_dir), 0)
+    assert store.records.read().columns == ["first_hash", "second_hash", "day_hour", "ip", "method", "day"]
+    assert store.records.touched_buckets(1) == []

@@ -10,17 +10,16 @@ tables, and merging a batch twice changes nothing.  Work per batch is
 proportional to the buckets it touches, not to the whole history.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weblens.functions.fields import remap_method
-from weblens.functions.times import written_datetime
-from weblens.operators.layers import dedupe_requests, distinct_record_fields, fill_missing
-from weblens.operators.reports import across_counts, per_client_counts
-from weblens.schemas import MISSING_TEXT, RECORD_FIELDS
+from weblens.functions.times import day_hour, written_datetime
+from weblens.operators.layers import distinct_record_fields, fill_missing
+from weblens.operators.reports import across_counts, count_methods
 from weblens.sinks.files import write_partitioned
-from weblens.storage import path_exists, shared_dir
+from weblens.storage import path_exists
 
 
 class PartitionedFacts:
@@ -36,47 +35,41 @@ class PartitionedFacts:
         write_partitioned(facts.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path, [self.bucket, "batch_id"])
 
     def read(self, buckets: list | None = None) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.path)
+        df = self._stored()
         if buckets is not None:
             df = df.filter(F.col(self.bucket).isin(buckets))
         return df.drop("batch_id")
 
+    def touched_buckets(self, batch_id: int) -> list:
+        """The distinct bucket values of a stored batch, collected to the driver.
 
-def touched_buckets(facts: DataFrame, bucket: str) -> list:
-    """The distinct bucket values of a batch, collected to the driver.
-
-    A batch touches at most one value per day of the log's time span, so the
-    list is small.
-    """
-    return [r[0] for r in facts.select(bucket).distinct().collect()]
-
-
-def record_day(datetime: Column) -> Column:
-    """Storage bucket of a raw record: the 'MM-dd-yyyy' day of its parsed time, or 'Na'."""
-    return F.coalesce(F.substring(written_datetime(datetime), 1, 10), F.lit(MISSING_TEXT))
-
-
-def day_of_hour(dh: Column) -> Column:
-    """Storage bucket of a report row: the day part of its day_hour ('Na' stays)."""
-    return F.substring(dh, 1, 10)
-
+        They come from the partitions alone.  A batch touches at most one value per
+        day of the log's time span, so the list is small.
+        """
+        return [r[0] for r in self._stored().filter(F.col("batch_id") == batch_id).select(self.bucket).distinct().collect()]
 
-def record_hour(datetime: Column) -> Column:
-    """Storage bucket of a raw record at hour grain: 'MM-dd-yyyy HH', or 'Na'."""
-    return F.coalesce(F.substring(F.replace(written_datetime(datetime), F.lit(":"), F.lit(" ")), 1, 13), F.lit(MISSING_TEXT))
+    def _stored(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
 
-# Storage grain -> (bucket of a raw record, bucket of a report row by its day_hour).
+# Storage grain -> bucket of a record or report row by its day_hour ('Na' stays).
 GRAINS = {
-    "day": (record_day, day_of_hour),
-    "hour": (record_hour, lambda dh: dh),
+    "day": lambda dh: F.substring(dh, 1, 10),
+    "hour": lambda dh: dh,
 }
 
 
 _RECORD_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in RECORD_FIELDS] + [T.StructField("day", T.StringType())]
+    [
+        T.StructField("first_hash", T.LongType()),
+        T.StructField("second_hash", T.LongType()),
+        T.StructField("day_hour", T.StringType()),
+        T.StructField("ip", T.StringType()),
+        T.StructField("method", T.StringType()),
+        T.StructField("day", T.StringType()),
+    ]
 )
 _PER_CLIENT_SCHEMA = "day_hour string, ip string, no_put bigint, no_post bigint, no_head bigint, day string"
 _HOURLY_SCHEMA = "day_hour string, no_of_clients bigint, no_put bigint, no_post bigint, no_head bigint, day string"
@@ -85,9 +78,9 @@ _HOURLY_SCHEMA = "day_hour string, no_of_clients bigint, no_put bigint, no_post
 class HourlyReportStore:
     """Per-client and across-client hourly reports kept current batch by batch.
 
-    Folders under ``root``: ``records`` (distinct raw records per bucket and
-    batch), ``per_client`` and ``hourly`` (both partitioned by bucket).  The
-    bucket is the written day by default; ``grain="hour"`` keeps more, smaller
+    Folders under ``root``: ``records`` (hour, client and method of the distinct
+    raw records per bucket and batch, with the hashes that tell records apart),
+    ``per_client`` and ``hourly`` (both partitioned by bucket).  The bucket is the written day by default; ``grain="hour"`` keeps more, smaller
     partitions so that a batch of recent lines recomputes only the hours it
     touches, which suits frequent micro-batches over very large logs.
     """
@@ -95,30 +88,30 @@ class HourlyReportStore:
     def __init__(self, spark: SparkSession, root: str, grain: str = "day"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.record_bucket, self.report_bucket = GRAINS[grain]
+        self.bucket = GRAINS[grain]
         self.records = PartitionedFacts(spark, f"{self.root}/records", "day", _RECORD_SCHEMA)
 
     def merge(self, raw: DataFrame, batch_id: int) -> None:
-        """Merge raw-layer rows of one batch into the reports."""
-        shared_dir(self.spark)
-        batch = dedupe_requests(raw).withColumn("day", self.record_bucket(F.col("datetime"))).checkpoint(eager=True)
-        days = touched_buckets(batch, "day")
+        """Merge raw-layer rows of one batch into the reports.
+
+        The rows are computed once, as they are stored; all else is read from the store.
+        """
+        records = distinct_record_fields(raw, ["first_hash", "second_hash", "datetime", "ip", "method"])
+        hour = day_hour(written_datetime(F.col("datetime")))
+        # The hour leaves through a generator, so that each time is parsed once, not for its hour and its day.
+        hours = F.inline(F.array(F.struct(hour.alias("day_hour"))))
+        typed = fill_missing(records.select("first_hash", "second_hash", hours, "ip", remap_method(F.col("method")).alias("method")))
+        self.records.add(typed.withColumn("day", self.bucket(F.col("day_hour"))), batch_id)
+        days = self.records.touched_buckets(batch_id)
         if not days:
             return
-        self.records.add(batch, batch_id)
-        per_client = self.counted(days).withColumn("day", self.report_bucket(F.col("day_hour"))).checkpoint(eager=True)
-        write_partitioned(per_client, f"{self.root}/per_client", ["day"])
-        hourly = across_counts(per_client).withColumn("day", self.report_bucket(F.col("day_hour")))
-        write_partitioned(hourly, f"{self.root}/hourly", ["day"])
+        write_partitioned(self.counted(days).withColumn("day", self.bucket(F.col("day_hour"))), f"{self.root}/per_client", ["day"])
+        hourly = across_counts(self._read("per_client", _PER_CLIENT_SCHEMA, days))
+        write_partitioned(hourly.withColumn("day", self.bucket(F.col("day_hour"))), f"{self.root}/hourly", ["day"])
 
     def counted(self, buckets: list) -> DataFrame:
-        """Method counts by hour and client over all records stored for ``buckets``.
-
-        They need three fields of a record; its long texts stay out of the shuffle.
-        """
-        records = distinct_record_fields(self.records.read(buckets), ["datetime", "ip", "method"])
-        typed = records.select(written_datetime(F.col("datetime")).alias("datetime"), "ip", remap_method(F.col("method")).alias("method"))
-        return per_client_counts(fill_missing(typed))
+        """Method counts by hour and client over all records stored for ``buckets``."""
+        return count_methods(self.records.read(buckets).drop("day").distinct(), ["day_hour", "ip"])
 
     def per_client(self) -> DataFrame:
         return self._read("per_client", _PER_CLIENT_SCHEMA)
@@ -126,12 +119,14 @@ class HourlyReportStore:
     def hourly(self) -> DataFrame:
         return self._read("hourly", _HOURLY_SCHEMA)
 
-    def _read(self, name: str, ddl: str) -> DataFrame:
+    def _read(self, name: str, ddl: str, buckets: list | None = None) -> DataFrame:
         path = f"{self.root}/{name}"
         schema = T._parse_datatype_string(ddl)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(path)
+        if buckets is not None:
+            df = df.filter(F.col("day").isin(buckets))
         return df.select(*[c for c in schema.fieldNames() if c != "day"])
 
 

@@ -119,9 +119,10 @@ def distinct_record_fields(raw: DataFrame, fields: list[str]) -> DataFrame:
     """``fields`` of every distinct record, as ``dedupe_requests`` tells records apart.
 
     Only these fields and the record's hashes are shuffled, not its long texts.
+    The hashes, as ``record_hashes`` names them, may be among the fields.
     """
     hashed = handoff_values(raw).withColumns(record_hashes())
-    return hashed.select("first_hash", "second_hash", *fields).distinct().select(*fields)
+    return hashed.select(*dict.fromkeys(["first_hash", "second_hash", *fields])).distinct().select(*fields)
 
 
 def cast_numeric_fields(df: DataFrame) -> DataFrame:
