@@ -7,6 +7,7 @@ import pytest
 from weblens.operators.incremental import HourlyReportStore
 from weblens.plans import analytics, inputs, pipeline
 from weblens.storage import run_dir
+from weblens.streaming import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -100,3 +101,8 @@ def test_stored_reports_shuffle_no_long_texts(spark, small_dir):
     assert counted.count() == store.per_client().count() > 0
     shuffled = re.findall(r"Exchange hashpartitioning\((.*)", plan_text(counted))
     assert shuffled and not any("user_agent" in keys or "referrer" in keys for keys in shuffled)
+
+
+def test_streamed_times_are_parsed_once(spark, small_dir):
+    lines = jobs._timed(inputs.access_lines(spark, small_dir)).select("event_time")
+    assert lines._jdf.queryExecution().executedPlan().toString().count("gettimestamp") == 1

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weblens.functions.times import event_time
 from weblens.operators.delivery import classify_lines
 from weblens.operators.incremental import HourlyReportStore
 from weblens.operators.layers import raw_layer, with_row_id_from
 from weblens.schemas import RAW_COLUMNS, RAW_SCHEMA
-from weblens.sources.logs import access_log_tokens, tokens_from_lines
+from weblens.sources.logs import access_log_tokens, tokens_from_lines, with_event_time
 from weblens.storage import path_exists
 from weblens.streaming.sources import without_transport_copies
 from weblens.streaming.stores import SessionStore, WindowCountStore
@@ -78,10 +77,7 @@ def start_report_maintenance(
 
 
 def _timed(lines: DataFrame) -> DataFrame:
-    tokens = tokens_from_lines(lines, keep=["log_file", "line_no", "received_at"])
-    return tokens.withColumn("event_time", event_time(F.col("time_token"), F.col("zone_token"))).filter(
-        F.col("event_time").isNotNull()
-    )
+    return with_event_time(tokens_from_lines(lines, keep=["log_file", "line_no", "received_at"]))
 
 
 def start_window_counts(
