@@ -49,6 +49,14 @@ def test_late_copy_after_restart_is_not_passed_twice(spark):
     assert sorted(r.line_no for r in out.collect()) == [1, 2, 3, 1 + (1 << 20)]
 
 
+def test_copies_are_removed_from_streams_of_few_columns(spark):
+    root = run_dir(spark, "t-few-columns")
+    land(spark, f"{root}/landing/batch=a", [line(1, 10, 0), line(2, 10, 1), line(2, 10, 1)])
+    stream = line_stream(spark, f"{root}/landing", 1).select("line_no", "log_file")
+    jobs.start_redelivery_dedupe(stream, f"{root}/out", f"{root}/ckpt", {"availableNow": True}).awaitTermination()
+    assert sorted(map(tuple, spark.read.schema("line_no long, log_file string").parquet(f"{root}/out").collect())) == [(1, "f"), (2, "f")]
+
+
 def test_range_helpers():
     import numpy as np
 

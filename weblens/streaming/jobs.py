@@ -83,13 +83,18 @@ def _timed(lines: DataFrame) -> DataFrame:
 def start_window_counts(
     stream: DataFrame, store_root: str, checkpoint: str, size_seconds: int, slide_seconds: int, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Maintain request, server-error and client counts per event-time window."""
+    """Maintain request, server-error and client counts per event-time window.
+
+    Lines are reduced to the fields that are counted before their copies are
+    removed, with the time as microseconds, which hold every year.
+    """
     store = WindowCountStore(stream.sparkSession, store_root, size_seconds, slide_seconds)
+    fields = _timed(stream).select("log_file", "line_no", "ip", "status_code", F.unix_micros("event_time").alias("micros"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(_timed(batch), batch_id)
+        store.merge(batch.withColumn("event_time", F.timestamp_micros("micros")), batch_id)
 
-    return _start(without_transport_copies(stream), checkpoint, trigger, batch_fn=merge)
+    return _start(without_transport_copies(fields), checkpoint, trigger, batch_fn=merge)
 
 
 def error_alerts(windows: DataFrame, min_requests: int = 100, min_share: float = 0.05) -> DataFrame:

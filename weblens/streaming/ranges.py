@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from weblens.schemas import ACCESS_LINES_SCHEMA
-
 BLOCK_BITS = 20
 STATE_SCHEMA = "ranges binary"
 
@@ -44,13 +42,9 @@ def _merge(ranges: np.ndarray, values: np.ndarray) -> np.ndarray:
     if len(allr) == 0:
         return allr
     allr = allr[np.argsort(allr[:, 0], kind="stable")]
-    merged = [list(allr[0])]
-    for start, end in allr[1:]:
-        if start <= merged[-1][1] + 1:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return np.asarray(merged, dtype=np.int64)
+    reached = np.maximum.accumulate(allr[:, 1])
+    first = np.flatnonzero(np.concatenate([[True], allr[1:, 0] > reached[:-1] + 1]))
+    return np.column_stack([allr[first, 0], reached[np.append(first[1:], len(allr)) - 1]])
 
 
 def _pass_new_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -60,13 +54,16 @@ def _pass_new_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         fresh = pdf[~_covered(ranges, pdf["line_no"].to_numpy(dtype=np.int64))]
         if len(fresh):
             ranges = _merge(ranges, fresh["line_no"].to_numpy(dtype=np.int64))
-            yield fresh[["log_file", "line_no", "received_at", "line"]]
+            yield fresh.drop(columns="_block")
     state.update((ranges.astype(np.int64).tobytes(),))
 
 
 def without_transport_copies_compact(stream: DataFrame) -> DataFrame:
-    """Pass each (log_file, line_no) once, however late its copies arrive, with range state."""
+    """Pass each (log_file, line_no) once, however late its copies arrive, with range state.
+
+    The other columns are carried along; a stream of few columns is passed on much faster.
+    """
     keyed = stream.withColumn("_block", F.shiftright(F.col("line_no"), BLOCK_BITS))
     return keyed.groupBy("log_file", "_block").applyInPandasWithState(
-        _pass_new_lines, ACCESS_LINES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _pass_new_lines, stream.schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

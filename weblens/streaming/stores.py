@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weblens.functions.clock import utc_date, utc_truncate
-from weblens.operators.incremental import PartitionedFacts, touched_buckets
+from weblens.operators.incremental import PartitionedFacts
 from weblens.operators.sessions import DEFAULT_GAP_SECONDS, client_sessions
 from weblens.sinks.files import write_partitioned
 from weblens.storage import path_exists, shared_dir
@@ -40,31 +40,33 @@ class WindowCountStore:
         self.facts = PartitionedFacts(spark, f"{self.root}/facts", "day", _LINE_FACTS)
 
     def merge(self, timed: DataFrame, batch_id: int) -> None:
-        """Merge distinct timed lines (ip, event_time, status_code, log_file, line_no) of one batch."""
-        shared_dir(self.spark)
-        batch = timed.select(
-            "log_file", "line_no", "ip", "event_time", "status_code", utc_date(F.col("event_time")).alias("day")
-        ).checkpoint(eager=True)
-        days = touched_buckets(batch, "day")
+        """Merge distinct timed lines (ip, event_time, status_code, log_file, line_no) of one batch.
+
+        The lines are computed once, as they are stored; all else is read from the store.
+        """
+        day = utc_date(F.col("event_time")).alias("day")
+        self.facts.add(timed.select("log_file", "line_no", "ip", "event_time", "status_code", day), batch_id)
+        days = self.facts.touched_buckets(batch_id)
         if not days:
             return
-        self.facts.add(batch, batch_id)
         one = dt.timedelta(days=1)
         starts = sorted(set(days) | {d - one for d in days}) if self.size > self.slide else sorted(days)
         reads = sorted(set(starts) | {d + one for d in starts})
-        facts = self.facts.read(reads).dropDuplicates(["log_file", "line_no"])
-        counts = self._windows(facts).filter(F.col("day").isin(starts)).checkpoint(eager=True)
+        # Copies of a line are equal in every column.
+        counts = self._windows(self.facts.read(reads).distinct()).filter(F.col("day").isin(starts))
         write_partitioned(counts, f"{self.root}/windows", ["day"])
 
     def _windows(self, facts: DataFrame) -> DataFrame:
         per = self.size // self.slide
         first = utc_truncate(F.col("event_time"), self.slide)
-        starts = F.transform(F.sequence(F.lit(0), F.lit(per - 1)), lambda k: first - F.make_dt_interval(secs=k * self.slide))
-        exploded = facts.select("ip", "status_code", F.explode(starts).alias("window_start"))
+        starts = F.transform(F.sequence(F.lit(0), F.lit(per - 1)), lambda k: F.col("first") - F.make_dt_interval(secs=k * self.slide))
         code = F.when(F.col("status_code").rlike(r"^[0-9]{3}$"), F.col("status_code").cast("int"))
+        # A client's lines between two window starts are in the same windows; they are counted before they are repeated.
+        per_client = facts.groupBy("ip", first.alias("first")).agg(F.count(F.lit(1)).alias("requests"), F.count_if(code.between(500, 599)).alias("server_errors"))
+        exploded = per_client.select("ip", "requests", "server_errors", F.explode(starts).alias("window_start"))
         return exploded.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(code.between(500, 599)).alias("server_errors"),
+            F.sum("requests").alias("requests"),
+            F.sum("server_errors").alias("server_errors"),
             F.count_distinct("ip").alias("clients"),
         ).withColumn("day", utc_date(F.col("window_start")))
 
