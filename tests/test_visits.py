@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from weblens.operators import visits
+from weblens.operators import sessions, visits
 
 SCHEMA = "ip string, event_time timestamp, log_file string, line_no long, path string, referrer string"
 START = dt.datetime(2023, 12, 18, tzinfo=dt.timezone.utc)
@@ -83,6 +83,17 @@ def test_path_sequences(timed, rows):
     assert {tuple(r) for r in visits.client_path_sequences(timed).collect()} == {(*s, holding[s], n) for s, n in occurrences.items()}
 
 
+def test_short_buckets_are_not_sorted(timed):
+    # A pause of thirty minutes doesn't fit into five, so such a bucket holds one local session.
+    plan = sessions.local_sessions(timed, keep=["path"])._jdf.queryExecution().toString()
+    assert "Window" not in plan and "Sort" not in plan
+
+
+def test_buckets_longer_than_the_gap_give_the_same_sessions(timed):
+    short, long = (sessions.client_sessions(timed, bucket_seconds=n).collect() for n in (300, 86_400))
+    assert sorted(map(tuple, short)) == sorted(map(tuple, long))
+
+
 def test_sources_of_visits(timed, rows):
     hosts = {"https://Search.example/q?x": "search.example", "http://www.shop.example/a": "www.shop.example"}
     expected = defaultdict(lambda: [0, set(), 0])

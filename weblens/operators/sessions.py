@@ -27,11 +27,15 @@ def local_sessions(
 ) -> DataFrame:
     """Each line with its bucket and its session number inside (ip, bucket).
 
-    ``timed`` needs ``ip`` and ``event_time``; ``keep`` columns ride along.
+    ``timed`` needs ``ip`` and ``event_time``; ``keep`` columns ride along.  No pause
+    within a bucket can end a session when the bucket is no longer than the gap: all
+    its lines are one local session then, and nothing is sorted.
     """
     keep = keep or []
     t = F.unix_micros(F.col("event_time"))
     base = timed.select("ip", "event_time", *keep, t.alias("_t"), F.floor(t / (bucket_seconds * 1_000_000)).alias("bucket"))
+    if bucket_seconds <= gap_seconds:
+        return base.withColumn("local", F.lit(1).cast("long"))
     w = Window.partitionBy("ip", "bucket").orderBy("_t")
     gap = gap_seconds * 1_000_000
     starts = F.coalesce((F.col("_t") - F.lag("_t").over(w)) > gap, F.lit(True)).cast("int")

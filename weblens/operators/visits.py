@@ -70,6 +70,8 @@ def client_path_sequences(timed: DataFrame, gap_seconds: int = DEFAULT_GAP_SECON
 
     Pages are put in order inside each local session only.  Its last two pages are
     completed with the first ones of the local sessions that continue the visit.
+    Sequences are first counted within their visit, so that a task holds its pages
+    once, in the order that all steps share.
     """
     local = local_sessions(timed, gap_seconds, keep=["log_file", "line_no", "path"])
     anchors = session_anchors(local_summary(local), gap_seconds).select(*LOCAL, *VISIT[1:])
@@ -77,23 +79,20 @@ def client_path_sequences(timed: DataFrame, gap_seconds: int = DEFAULT_GAP_SECON
     pages = local.where("path IS NOT NULL").select(
         *LOCAL, F.col("path").alias("first"), F.lead("path", 1).over(order).alias("second"), F.lead("path", 2).over(order).alias("third"), F.row_number().over(order).alias("place")
     )
-    opening = F.when(F.col("place") == 1, F.array_compact(F.array("first", "second")))
-    counted = pages.groupBy(*LOCAL, "first", "second", "third").agg(F.count("*").alias("times"), F.max(opening).alias("opening"))
-    openings = counted.where("opening IS NOT NULL").select(*LOCAL, "opening").join(anchors, LOCAL)
+    openings = pages.where("place = 1").select(*LOCAL, F.array_compact(F.array("first", "second")).alias("opening")).join(anchors, LOCAL)
     visit = Window.partitionBy(*VISIT).orderBy("bucket")
     nothing = F.array().cast("array<string>")
     following = F.concat(*[F.coalesce(F.lead("opening", k).over(visit), nothing) for k in (1, 2)])
     continued = openings.select(*LOCAL, *VISIT[1:], following.alias("following"))
     after = [F.get("following", F.lit(k)) for k in (0, 1)]
-    completed = counted.join(continued, LOCAL).select(
+    completed = pages.join(continued, LOCAL).select(
         *VISIT,
         F.col("first").alias("first_path"),
         F.coalesce("second", after[0]).alias("second_path"),
         F.coalesce("third", F.when(F.col("second").isNull(), after[1]).otherwise(after[0])).alias("third_path"),
-        "times",
     )
     sequence = ["first_path", "second_path", "third_path"]
-    per_visit = completed.where("third_path IS NOT NULL").groupBy(*VISIT, *sequence).agg(F.sum("times").alias("times"))
+    per_visit = completed.where("third_path IS NOT NULL").groupBy(*VISIT, *sequence).agg(F.count("*").alias("times"))
     return per_visit.groupBy(*sequence).agg(F.count("*").alias("sessions"), F.sum("times").alias("occurrences"))
 
 
