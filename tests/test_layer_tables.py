@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weblens.plans.jobs import TableNames, run_batch_job
-from weblens.plans.layer_tables import LayerTables, client_erasure, recurring_batch_runs
+from weblens.plans.layer_tables import LayerTables, client_erasure, received_in_week, recurring_batch_runs
 from weblens.schemas import ACROSS_COLUMNS, CURATED_COLUMNS, PER_CLIENT_COLUMNS, RECORD_FIELDS
 from weblens.storage import run_suffix
 
@@ -76,6 +76,32 @@ def test_method_twins_of_different_weeks_both_stay(spark, batches):
     assert [r["method"] for r in twins.collect()] == ["PUT", "PUT"]
 
 
+@pytest.mark.parametrize("time", ['" 18/Dec/2023:10:00:00"', "[18/Dec/2023:99:00:00"])
+def test_records_with_odd_times_stay_single_across_weeks(spark, time):
+    """Made-up lines whose time is quoted with a space, or names an impossible hour."""
+    text = f'10.0.0.1 - - {time} +0000] "GET /a HTTP/1.1" 200 5 "-" "agent"'
+    tables = LayerTables(spark, new_database(spark))
+    for week in range(2):
+        tables.add_batch(spark.createDataFrame([(f"f{week}", 1, dt.datetime(2023, 12, 18), text)], SCHEMA), f"week-{week}")
+    assert spark.table(tables.names.raw).count() == 2
+    assert spark.table(tables.names.cleansed).count() == 1
+
+
+def test_lines_of_a_week_are_dealt_over_tasks(spark):
+    """The week lies in one partition of the input, as it does when lines land in order."""
+    received = dt.datetime(2023, 12, 20, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([("f", n, received + dt.timedelta(days=7 * (n % 2)), "made up") for n in range(400)], SCHEMA).coalesce(1)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = received_in_week(lines, dt.date(2023, 12, 18)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(r["count"] for r in found) == 200
+    assert len(found) > 1 and max(r["count"] for r in found) < 100
+
+
 def test_erased_clients_leave_no_trace(spark, batches, tmp_path):
     tables = LayerTables(spark, new_database(spark))
     for week, lines in enumerate(batches):

@@ -39,6 +39,11 @@ def client_key(ip: Column) -> Column:
     return F.lower(F.coalesce(F.nullif(F.trim(ip), F.lit("")), F.lit(MISSING_TEXT)))
 
 
+def written_day(datetime: Column) -> Column:
+    """Day of a record's time as text, ``NO_DAY`` when it is not a real time."""
+    return F.coalesce(log_time_date(datetime).cast("string"), F.lit(NO_DAY))
+
+
 class LayerTables:
     """The five tables in one database, and the steps that keep them right."""
 
@@ -104,10 +109,15 @@ class LayerTables:
         Equal records carry the same time, so only the days in this batch are read
         from the known records.
         """
-        day = F.coalesce(log_time_date(F.col("datetime")).cast("string"), F.lit(NO_DAY))
-        hashed = layers.dedupe_requests(raw).withColumns({**layers.record_hashes(), "client": client_key(F.col("ip")), "day": day})
+        added = {"client": client_key(F.col("ip")), "day": written_day(F.col("datetime"))}
+        hashed = layers.dedupe_requests(raw).withColumns({**layers.record_hashes(), **added})
         if self.spark.catalog.tableExists(self.records):
-            days = [r[0] for r in raw.select(day).distinct().collect()]
+            # Only the different dates are parsed, not every row's time: a generator keeps the first
+            # distinct from being merged into the second. A real date may stand before an
+            # impossible clock time, so records without a day are always read.
+            dates = layers.handoff_values(raw, ["datetime"]).select(F.substring("datetime", 1, 11).alias("date")).distinct()
+            found = dates.select(F.explode(F.array(written_day(F.concat("date", F.lit(":00:00:00")))))).distinct().collect()
+            days = sorted({NO_DAY, *(r[0] for r in found)})
             known = self.spark.table(self.records).where(F.col("day").isin(days) & (F.col("batch") != batch))
             hashed = hashed.join(known, ["first_hash", "second_hash"], "left_anti")
         return self._staged(hashed)
@@ -155,6 +165,17 @@ def _new_tables(spark: SparkSession, purpose: str) -> LayerTables:
     return LayerTables(spark, database)
 
 
+def received_in_week(lines: DataFrame, monday: dt.date) -> DataFrame:
+    """Lines received in the UTC week from ``monday``, dealt evenly over the tasks.
+
+    Lines land in the order they arrive, so a week lies in few of the files; without
+    the shuffle the few tasks that read these would do the whole week's work.
+    """
+    start = F.lit(dt.datetime(monday.year, monday.month, monday.day, tzinfo=dt.timezone.utc))
+    received = F.col("received_at")
+    return lines.where((received >= start) & (received < start + F.expr("INTERVAL 7 DAYS"))).repartition("log_file", "line_no")
+
+
 def recurring_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One batch run per week of received lines; the state of the five tables after each run."""
     lines, tables = inputs.access_lines(spark, data_dir), _new_tables(spark, "weekly-runs")
@@ -162,9 +183,7 @@ def recurring_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     monday = F.date_sub(F.next_day(day, "Mon"), 7)
     states = []
     for week in sorted(r[0] for r in lines.select(monday).distinct().collect()):
-        start = F.lit(dt.datetime(week.year, week.month, week.day, tzinfo=dt.timezone.utc))
-        received = F.col("received_at")
-        tables.add_batch(lines.where((received >= start) & (received < start + F.expr("INTERVAL 7 DAYS"))), week.isoformat())
+        tables.add_batch(received_in_week(lines, week), week.isoformat())
         states.append((week, *tables.state()))
     counts = "raw_rows long, cleansed_rows long, client_hours long, no_put long, no_post long, no_head long"
     return spark.createDataFrame(states, f"week_start date, {counts}")
